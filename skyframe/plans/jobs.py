@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyframe.operators import airports, calendar, dedup, fleet, flight_times, quality, sequences
+from skyframe.operators import airports, calendar, dedup, fleet, flight_times, graph, quality, sequences, sketches
 from skyframe.plans import dashboard, stores
 from skyframe.plans.batch_report import batch_report
 from skyframe.plans.quality_report import quality_report
 from skyframe.session import fresh_dir
+from skyframe.streaming import feed
 from skyframe.sources.tables import copy_dataset, read_folder, read_table, table_path
 
 
@@ -256,3 +257,88 @@ def overlapping_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.dedup_with_copies(flight_list(spark, data_dir))
+
+
+# Sketches and samples --------------------------------------------------------------
+
+
+def approx_distinct_aircraft_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_per_month(flight_list(spark, data_dir))
+
+
+def approx_route_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.route_heavy_hitters(flight_list(spark, data_dir), phi=0.25)
+
+
+def sample_flights_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.sample_by_month(flight_list(spark, data_dir), fraction=0.01, seed=42)
+
+
+# Route network ---------------------------------------------------------------------
+
+
+def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.pagerank(flight_list(spark, data_dir))
+
+
+def airport_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.connected_components(flight_list(spark, data_dir))
+
+
+def hub_reachability_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.hub_reachability(flight_list(spark, data_dir), hub="EDDF")
+
+
+# Flight message feed ---------------------------------------------------------------
+
+
+def _feed_path(data_dir: str) -> str:
+    return table_path(data_dir, "flight_feed")
+
+
+def feed_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = fresh_dir(spark, "feed-checked")
+    checked = feed.quarantine(spark, read_table(spark, _feed_path(data_dir)), f"{run}/valid", f"{run}/quarantine")
+    return checked.select("msg_id", "received_at", "op", "icao24", "first_seen", "reason")
+
+
+def feed_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.correction_audit(read_table(spark, _feed_path(data_dir)))
+
+
+def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = fresh_dir(spark, "feed-dedup")
+    return feed.dedup_messages_stream(spark, _feed_path(data_dir), f"{run}/out", f"{run}/checkpoint")
+
+
+def stream_unknown_id_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = fresh_dir(spark, "feed-alerts")
+    return feed.unknown_id_alerts_stream(spark, _feed_path(data_dir), f"{run}/out", f"{run}/checkpoint")
+
+
+def stream_late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = fresh_dir(spark, "feed-late")
+    return feed.late_message_report_stream(spark, _feed_path(data_dir), f"{run}/state", f"{run}/checkpoint")
+
+
+def _flight_state(spark: SparkSession, data_dir: str) -> feed.FlightState:
+    run = fresh_dir(spark, "feed-state")
+    state = feed.FlightState(spark, f"{run}/state")
+    state.run(_feed_path(data_dir), f"{run}/checkpoint")
+    return state
+
+
+def feed_upsert_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _flight_state(spark, data_dir).current_flights()
+
+
+def stream_departures_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.departures_per_day(_flight_state(spark, data_dir).changes())
+
+
+def stream_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.dashboard_counts(_flight_state(spark, data_dir).changes())
+
+
+def stream_hub_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.hub_hourly_windows(_flight_state(spark, data_dir).changes(), airport="EDDF")
