@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyframe.operators import airports, calendar, dedup, fleet, flight_times, graph, quality, sequences, sketches
+from skyframe.operators import airports, calendar, dedup, fleet, flight_times, graph, models, quality, sequences, sketches
 from skyframe.plans import dashboard, stores
 from skyframe.plans.batch_report import batch_report
 from skyframe.plans.quality_report import quality_report
@@ -342,3 +342,22 @@ def stream_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hub_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.hub_hourly_windows(_flight_state(spark, data_dir).changes(), airport="EDDF")
+
+
+# Learned estimates -----------------------------------------------------------------
+
+
+def flight_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.flight_duration_model(flight_list(spark, data_dir))
+
+
+def weekly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.weekly_traffic_forecast(flight_list(spark, data_dir))
+
+
+def missing_destination_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.predict_missing_destination(flight_list(spark, data_dir))
+
+
+def flight_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.flight_anomaly_scores(flight_list(spark, data_dir))
