@@ -143,7 +143,13 @@ def _pagerank_loop(spark, nodes, probs, to_sink, step, n, tol, max_iter, steps_p
         ranks = new
         if change is not None and change < tol:
             break
-    return ranks.where(F.col("airport") != _SINK).select("airport", F.col("rank").alias("pagerank"))
+    real_ranks = ranks.where(F.col("airport") != _SINK)
+    # Mass still in transit through the virtual node at the last step is spread back
+    # proportionally, so the ranks sum to one.
+    total = real_ranks.agg(F.sum("rank").alias("total"))
+    return real_ranks.crossJoin(F.broadcast(total)).select(
+        "airport", (F.col("rank") / F.col("total")).alias("pagerank")
+    )
 
 
 def connected_components(df: DataFrame, max_iter: int = 1000) -> DataFrame:

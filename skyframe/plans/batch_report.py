@@ -33,15 +33,23 @@ def batch_report(df: DataFrame, airport: str = "EDDF", k: int = 10, sentinel: st
     )
     w = Window.partitionBy("section").orderBy(F.col("flights").desc(), F.col("key").asc_nulls_last())
     ranked = counts.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k).drop("__r")
-    departures = counts.where(F.col("section") == "adep_p")
-    total = departures.agg(F.coalesce(F.sum("flights"), F.lit(0)).cast("long").alias("flights")).select(
-        F.lit("total").alias("section"), F.lit("ALL").alias("key"), "flights"
+    # Both summary figures are conditional sums over the whole count table: no filter is
+    # pushed below the shared aggregate, so its exchange is computed once and reused.
+    is_dep = F.col("section") == "adep_p"
+    matches = is_dep & (F.coalesce(F.col("key"), F.lit(sentinel)) == F.lit(airport))
+    sums = counts.agg(
+        F.coalesce(F.sum(F.when(is_dep, F.col("flights"))), F.lit(0)).cast("long").alias("total"),
+        F.coalesce(F.sum(F.when(matches, F.col("flights"))), F.lit(0)).cast("long").alias("from_airport"),
     )
-    matches = F.coalesce(F.col("key"), F.lit(sentinel)) == F.lit(airport)
-    from_airport = departures.agg(
-        F.coalesce(F.sum(F.when(matches, F.col("flights"))), F.lit(0)).cast("long").alias("flights")
-    ).select(F.lit("from_airport").alias("section"), F.lit(airport).alias("key"), "flights")
-    return total.unionByName(ranked).unionByName(from_airport)
+    summary = sums.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("total").alias("section"), F.lit("ALL").alias("key"), F.col("total").alias("flights")),
+                F.struct(F.lit("from_airport").alias("section"), F.lit(airport).alias("key"), F.col("from_airport").alias("flights")),
+            )
+        ).alias("s")
+    ).select("s.*")
+    return summary.unionByName(ranked)
 
 
 def run_batch_job(
