@@ -9,7 +9,7 @@ the whole series in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyframe.functions.dates import iso_weekday, week_start
@@ -43,9 +43,19 @@ def flights_per_month(df: DataFrame, date_col: str = "dof") -> DataFrame:
 def hourly_profile(df: DataFrame) -> DataFrame:
     """hour, flights, share_pct: take-offs per hour of first_seen on the stored clock."""
     per_hour = df.groupBy(F.hour("first_seen").cast("int").alias("hour")).agg(n_flights())
-    # The window sees at most 24 aggregated rows.
-    total = F.sum("flights").over(Window.partitionBy())
-    return per_hour.withColumn("share_pct", F.col("flights") / total * 100)
+    return with_share(per_hour)
+
+
+def with_share(counts: DataFrame, count_col: str = "flights", out: str = "share_pct") -> DataFrame:
+    """Adds each row's percentage of the column total.
+
+    The total is a one-row aggregate of the same count table, broadcast to every
+    task; both read one shared exchange, so the flights are scanned once.
+    """
+    total = counts.agg(F.sum(count_col).alias("__total"))
+    return counts.crossJoin(F.broadcast(total)).select(
+        *counts.columns, (F.col(count_col) / F.col("__total") * 100).alias(out)
+    )
 
 
 def weekday_profile(df: DataFrame) -> DataFrame:

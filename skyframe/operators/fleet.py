@@ -7,21 +7,20 @@ partially; no window has to gather one aircraft's rows in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyframe.functions.cleaning import SENTINEL
 from skyframe.functions.codes import CALLSIGN_PREFIX, starts_with_match
 from skyframe.functions.durations import epoch_micros, minutes_between
+from skyframe.operators.calendar import with_share
 from skyframe.operators.counts import n_flights
 
 
 def typecode_distribution(df: DataFrame) -> DataFrame:
     """typecode, flights, share_pct of the rows that have a type."""
     counts = df.where(F.col("typecode").isNotNull()).groupBy("typecode").agg(n_flights())
-    # One aggregated row per type reaches this window.
-    total = F.sum("flights").over(Window.partitionBy())
-    return counts.withColumn("share_pct", F.col("flights") / total * 100)
+    return with_share(counts)
 
 
 def registration_patterns(df: DataFrame, sentinel: str = SENTINEL) -> DataFrame:

@@ -29,28 +29,43 @@ from skyframe.operators.counts import n_flights
 DURATION = "duration_min"
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, bin_width: float = 1.0, out: str = "median") -> DataFrame:
-    """keys..., ``out``: the exact median of ``value`` per group (NULL values are ignored)."""
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, bin_width: float = 1.0, out: str = "median", extras: bool = False
+) -> DataFrame:
+    """keys..., ``out``: the exact median of ``value`` per group (NULL values are ignored).
+
+    With ``extras`` the result also has ``n``, ``min`` and ``max`` of the group, taken
+    from the same histogram pass.
+    """
     keys = list(keys)
     rows = df.where(F.col(value).isNotNull()).select(
         *keys, F.col(value).alias("__v"), F.floor(F.col(value) / F.lit(bin_width)).alias("__bin")
     )
-    hist = rows.groupBy(*keys, "__bin").agg(F.count(F.lit(1)).alias("__c"))
+    hist = rows.groupBy(*keys, "__bin").agg(
+        F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi")
+    )
     run = Window.partitionBy(*keys).orderBy("__bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("__cum", F.sum("__c").over(run)).withColumn(
-        "__n", F.sum("__c").over(Window.partitionBy(*keys))
+    group = Window.partitionBy(*keys)
+    hist = (
+        hist.withColumn("__cum", F.sum("__c").over(run))
+        .withColumn("__n", F.sum("__c").over(group))
+        .withColumn("__min", F.min("__lo").over(group))
+        .withColumn("__max", F.max("__hi").over(group))
     )
     below = F.col("__cum") - F.col("__c")
     targets = None
     for rank in ((F.col("__n") + 1) / 2, F.col("__n") / 2 + 1):
         r = F.floor(rank).cast("long")
-        t = hist.where((below < r) & (r <= F.col("__cum"))).select(*keys, "__bin", (r - below).alias("__r"))
+        t = hist.where((below < r) & (r <= F.col("__cum"))).select(
+            *keys, "__bin", (r - below).alias("__r"), "__n", "__min", "__max"
+        )
         targets = t if targets is None else targets.unionByName(t)
     bins = targets.select(*keys, "__bin").distinct()
     cand = rows.join(bins, keys + ["__bin"], "left_semi")
     cand = cand.withColumn("__r", F.row_number().over(Window.partitionBy(*keys, "__bin").orderBy("__v")))
     picked = cand.join(targets, keys + ["__bin", "__r"], "inner")
-    return picked.groupBy(*keys).agg(F.avg("__v").alias(out))
+    more = [F.first("__n").alias("n"), F.first("__min").alias("min"), F.first("__max").alias("max")] if extras else []
+    return picked.groupBy(*keys).agg(F.avg("__v").alias(out), *more)
 
 
 def with_duration(df: DataFrame) -> DataFrame:
@@ -66,13 +81,14 @@ def _route_durations(df: DataFrame) -> DataFrame:
 
 def route_duration_stats(df: DataFrame) -> DataFrame:
     """adep_p, ades_p, flights, median_min, min_min, max_min per directed route."""
-    rows = _route_durations(df)
-    stats = rows.groupBy("adep_p", "ades_p").agg(
-        n_flights(), F.min(DURATION).alias("min_min"), F.max(DURATION).alias("max_min")
-    )
-    med = exact_median(rows, ["adep_p", "ades_p"], DURATION, out="median_min")
-    return stats.join(med, ["adep_p", "ades_p"], "inner").select(
-        "adep_p", "ades_p", "flights", "median_min", "min_min", "max_min"
+    med = exact_median(_route_durations(df), ["adep_p", "ades_p"], DURATION, out="median_min", extras=True)
+    return med.select(
+        "adep_p",
+        "ades_p",
+        F.col("n").alias("flights"),
+        "median_min",
+        F.col("min").alias("min_min"),
+        F.col("max").alias("max_min"),
     )
 
 
