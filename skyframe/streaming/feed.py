@@ -130,8 +130,8 @@ class BatchLog:
     def commit(self, batch_id: int) -> None:
         fs.touch(self.spark, f"{self.root}/_commit_{batch_id}")
 
-    def read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
-        ids = [b for b in self.committed() if before is None or b < before]
+    def read(self, name: str, schema: str, before: int | None = None, after: int | None = None) -> DataFrame:
+        ids = [b for b in self.committed() if (before is None or b < before) and (after is None or b > after)]
         if not ids or not fs.exists(self.spark, f"{self.root}/{name}"):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
@@ -196,15 +196,37 @@ def latest_per_flight(messages: DataFrame) -> DataFrame:
 
 
 class FlightState:
-    """The current flight table, maintained from the feed by a streaming job."""
+    """The current flight table, maintained from the feed by a streaming job.
+
+    ``compact`` folds every committed batch into one snapshot (latest version per
+    flight, deletes kept so an older message arriving later cannot revive a
+    flight, and the net change rows); readers then read the snapshot and the
+    batches after it, so the work per batch no longer grows with the feed's age.
+    """
 
     def __init__(self, spark: SparkSession, state_uri: str):
         self.spark = spark
+        self.root = state_uri.rstrip("/")
         self.log = BatchLog(spark, state_uri)
 
+    def _snapshot(self) -> int | None:
+        names = fs.list_names(self.spark, self.root)
+        done = [int(n.split("_")[-1]) for n in names if n.startswith("_snapshot_")]
+        return max(done) if done else None
+
+    def _read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
+        snap = self._snapshot()
+        if snap is not None and (before is None or snap < before):
+            base = self.spark.read.parquet(f"{self.root}/snapshot/{name}/upto={snap}")
+            return base.unionByName(self.log.read(name, schema, before=before, after=snap))
+        return self.log.read(name, schema, before=before)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        snap = self._snapshot()
+        if snap is not None and batch_id <= snap:
+            return  # already folded into the snapshot
         latest = latest_per_flight(batch)
-        earlier = self.log.read("versions", _VERSION_SCHEMA, before=batch_id)
+        earlier = self._read("versions", _VERSION_SCHEMA, before=batch_id)
         before = latest_per_flight(earlier.join(latest.select(*FLIGHT_KEY), list(FLIGHT_KEY), "left_semi"))
         after = latest_per_flight(before.unionByName(latest))
         pair = after.alias("a").join(before.alias("b"), list(FLIGHT_KEY), "left")
@@ -226,12 +248,32 @@ class FlightState:
         stream = feed_stream(self.spark, feed_path, max_files_per_trigger)
         _run(stream.writeStream.foreachBatch(self.apply_batch), checkpoint)
 
+    def versions(self) -> DataFrame:
+        """The latest version of every flight seen, deletes included."""
+        return latest_per_flight(self._read("versions", _VERSION_SCHEMA))
+
     def current_flights(self) -> DataFrame:
-        versions = self.log.read("versions", _VERSION_SCHEMA)
-        return latest_per_flight(versions).where(F.col("op") == "upsert").select(*FLIGHT_FIELDS)
+        return self.versions().where(F.col("op") == "upsert").select(*FLIGHT_FIELDS)
 
     def changes(self) -> DataFrame:
-        return self.log.read("changes", _CHANGE_SCHEMA)
+        return self._read("changes", _CHANGE_SCHEMA)
+
+    def compact(self) -> int | None:
+        """Fold all committed batches into a snapshot; returns the last batch id folded in."""
+        ids = self.log.committed()
+        if not ids:
+            return None
+        upto = max(ids)
+        snap = self._snapshot()
+        if snap is not None and snap >= upto:
+            return snap
+        versions = latest_per_flight(self._read("versions", _VERSION_SCHEMA, before=upto + 1))
+        versions.write.mode("overwrite").parquet(f"{self.root}/snapshot/versions/upto={upto}")
+        current = self.spark.read.parquet(f"{self.root}/snapshot/versions/upto={upto}")
+        net = current.where(F.col("op") == "upsert").select(F.lit(1).alias("sign"), *FLIGHT_FIELDS)
+        net.write.mode("overwrite").parquet(f"{self.root}/snapshot/changes/upto={upto}")
+        fs.touch(self.spark, f"{self.root}/_snapshot_{upto}")
+        return upto
 
 
 def _net(changes: DataFrame, *keys: Column) -> DataFrame:

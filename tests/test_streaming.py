@@ -92,3 +92,18 @@ def test_validation_rules_in_order(spark):
     )
     got = {r.msg_id: r.reason for r in feed.validate_messages(df).collect()}
     assert got == {1: "bad_op", 2: "bad_icao24", 3: "ends_before_start", 4: "no_departure_date", 5: None, 6: "bad_op"}
+
+
+def test_compaction_keeps_results_and_later_batches_apply(spark, sf0001, landing, tmp_path):
+    rows, folder, paths = landing
+    state = feed.FlightState(spark, str(tmp_path / "state"))
+    _stage(paths, folder, 2)
+    state.run(str(folder), str(tmp_path / "cp"), max_files_per_trigger=1)
+    before = rows_of(state.current_flights().collect())
+    assert state.compact() == 1
+    assert rows_of(state.current_flights().collect()) == before
+    _stage(paths, folder, 4)
+    state.run(str(folder), str(tmp_path / "cp"), max_files_per_trigger=1)
+    con = duck(sf0001)
+    assert_same(state.current_flights(), con, feed.FEED_UPSERT_FLIGHTS_SQL)
+    assert_same(feed.dashboard_counts(state.changes()), con, feed.STREAM_DASHBOARD_COUNTS_SQL)
