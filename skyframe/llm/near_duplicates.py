@@ -24,8 +24,8 @@ SHINGLE = 5
 #: Document frequencies are counted per hash bucket, so their table has one size for every corpus.
 FREQUENCY_BUCKETS = 1 << 18
 #: Shingles in up to this share of the documents weigh the same.  It lies far above what the other
-#: shingles of a bucket add, and above the share of most groups of copies, which should not weigh less for their size.
-RARE = 0.05
+#: shingles of a bucket add, and above the share of most groups of copies, whose shingles should not weigh less for the group's size.
+RARE = 0.2
 BANDS, ROWS = 12, 4
 _HASH_BITS = np.uint64(44)
 
