@@ -45,7 +45,7 @@ def test_classes_match_all_pairs(spark, sf001):
 def test_groups_and_odd_rows(spark, tmp_path):
     base = [words(50 + i, 200) for i in range(3)]
     boiler = words(77, 60)
-    texts = [base[0]] * 60 + [base[1].replace(base[1].split()[3 * i], 'changed') for i in range(60)] + [f"{boiler} {words(500 + i, 90)}" for i in range(60)] + ODD_TEXTS
+    texts = [base[0]] * 60 + [" ".join("changed" if k == 3 * i else w for k, w in enumerate(base[1].split())) for i in range(60)] + [f"{boiler} {words(500 + i, 90)}" for i in range(60)] + ODD_TEXTS
     got = by_id(near_duplicates.document_classes(spark, save(spark, tmp_path, texts)))
     assert {got[i]["class_id"] for i in range(60)} == {0}
     assert {got[i]["class_id"] for i in range(60, 120)} == {60}
