@@ -22,7 +22,7 @@ from skyframe.llm.words import PUNCTUATION, Block, blocks, mix, shingles, split
 
 SHINGLE = 5
 #: Document frequencies are counted per hash bucket, so their table has one size for every corpus.
-FREQUENCY_BUCKETS = 1 << 18
+FREQUENCY_BUCKETS = 1 << 16
 #: Shingles in up to this share of the documents weigh the same.  It lies far above what the other
 #: shingles of a bucket add, and above the share of most groups of copies, whose shingles should not weigh less for the group's size.
 RARE = 0.2
@@ -150,6 +150,25 @@ def _similar(pairs: DataFrame, docs: DataFrame, weights: Broadcast, threshold: f
     return joined.where(F.arrow_udf(similarity, "double")("left", "right") >= threshold).select("a", "b")
 
 
+def _with_centres(seats: DataFrame) -> DataFrame:
+    """For seats (doc, key, class, rank): pairs (a, b) of each document and its key's first by rank, if their classes differ."""
+    centres = (
+        seats.groupBy("key")
+        .agg(F.max(F.struct("rank", "doc", "class")).alias("c"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .where("low <> high")
+    )
+    apart = seats.join(centres, "key").where(F.col("class") != F.col("c.class"))
+    return apart.select(F.col("doc").alias("a"), F.col("c.doc").alias("b")).distinct()
+
+
+def _paired_keys(seats: DataFrame) -> DataFrame:
+    """New seats for the documents that share a key with another class: one per pair of such keys, and one per key."""
+    mixed = seats.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("key")
+    held = seats.join(mixed, "key").groupBy("doc", "class").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+    pairs = F.flatten(F.transform("keys", lambda x, i: F.transform(F.slice("keys", i + 1, F.size("keys")), lambda y: F.xxhash64(x, y))))
+    return held.select("doc", "class", F.explode(pairs).alias("key")).withColumn("rank", F.xxhash64("doc", "key"))
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of every document (doc_id, text): doc_id, class_id, the least doc_id of its class.
 
@@ -157,32 +176,30 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     of a text share a class and are compared once.  NULL counts as empty; texts of
     fewer than five words have copies only.  doc_id must be unique.
 
-    Documents that share a band are first compared with one of them.  Where that leaves
-    a band's documents in several classes, those of different classes are compared too.
+    Documents that share a band are compared with one of them: the one with the most
+    company in all its bands, which is the least edited of a group.  Those that stay in
+    another class than their company are then grouped more finely, by each pair of
+    their bands, and compared again.  So the work grows with the documents, not with
+    the pairs of a large group.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lowered = docs.select("doc_id", F.lower("text").alias("text"), F.sha2("text", 256).alias("body"))
     weights = docs.sparkSession.sparkContext.broadcast(shingle_weights(lowered.select("text")))
     signed = written(with_bands(lowered, weights).select("doc_id", "body", "bands"), "bands")
     first = signed.groupBy("body").agg(F.min(F.struct("doc_id", "bands")).alias("f"))
-    members = first.select(F.col("f.doc_id").alias("doc"), F.posexplode("f.bands").alias("band", "key"))
-    texts = lowered.select("doc_id", "text")
+    members = first.select(F.col("f.doc_id").alias("doc"), F.posexplode("f.bands").alias("band", "hash"))
+    members = members.select("doc", F.xxhash64("band", "hash").alias("key"))
+    crowds = members.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    seats = written(members.join(crowds, "key"), "seats")
+    company = seats.groupBy("doc").agg(F.sum("crowd").alias("rank"))
+    seats = seats.select("doc", "key", F.col("doc").alias("class")).join(company, "doc")
 
-    shared = members.groupBy("band", "key").agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1")
-    pairs = members.join(shared, ["band", "key"]).where("doc <> b").select(F.col("doc").alias("a"), "b").distinct()
-    links = written(_similar(pairs, texts, weights, threshold), "similar")
+    texts = lowered.select("doc_id", "text")
+    links = written(_similar(_with_centres(seats), texts, weights, threshold), "similar")
+    classes = components(links)
+    seats = seats.join(classes, F.col("doc") == F.col("node"), "left").withColumn("class", F.coalesce("component", "doc"))
+    links = links.union(written(_similar(_with_centres(_paired_keys(seats)), texts, weights, threshold), "similar"))
     classes = components(links)
-
-    known = members.join(classes, F.col("doc") == F.col("node"), "left").select("band", "key", "doc", F.coalesce("component", "doc").alias("class"))
-    known = written(known, "members")
-    split_bands = known.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("band", "key")
-    rest = known.join(split_bands, ["band", "key"])
-    other = rest.select("band", "key", F.col("doc").alias("b"), F.col("class").alias("class_b"))
-    crossing = rest.join(other, ["band", "key"]).where("class > class_b").select(F.col("doc").alias("a"), "b").distinct()
-    crossing = crossing.join(pairs.select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y")), (F.greatest("a", "b") == F.col("x")) & (F.least("a", "b") == F.col("y")), "left_anti")
-    more = written(_similar(crossing, texts, weights, threshold), "similar")
-    if not more.isEmpty():
-        classes = components(links.union(more))
 
     final = first.select("body", F.col("f.doc_id").alias("doc")).join(classes, F.col("doc") == F.col("node"), "left")
     return signed.select("doc_id", "body").join(final.select("body", F.coalesce("component", "doc").alias("class_id")), "body").select("doc_id", "class_id")

@@ -38,7 +38,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers
     if len(_powers[0]) < n:
         size = max(n, PIECE + 1)
@@ -120,7 +120,7 @@ def split(block: Block, separators: bytes = SPACES) -> Words:
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + PIECE, "right")))
         low, high = starts[at], ends[to - 1]
-        power, inverse = _power_tables(int(high - low) + 1)
+        power, inverse = power_tables(int(high - low) + 1)
         total = np.zeros(high - low + 1, np.uint64)
         np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * power[: high - low], out=total[1:])
         hashes[at:to] = (total[ends[at:to] - low] - total[starts[at:to] - low]) * inverse[starts[at:to] - low]
