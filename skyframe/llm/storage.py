@@ -8,11 +8,23 @@ from pyspark.sql import functions as F
 from skyframe.session import fresh_dir
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` to a new folder under the shared root and read it back, which cuts its lineage."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write `df` to a new folder under the shared root and read it back, which cuts its lineage.
+
+    The shuffle files behind it are removed at once, as nothing reads them again.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def running_total(df: DataFrame, groups: list[str], order: Column, tie: str, amount: Column, name: str) -> DataFrame:
