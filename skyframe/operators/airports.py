@@ -95,15 +95,19 @@ def airport_month_rollup(df: DataFrame) -> DataFrame:
     """level, adep_p, month, flights: per airport and month, per airport, and the grand total.
 
     ``rollup`` keeps a NULL airport or NULL month as a group of its own; ``grouping_id``
-    tells those apart from the subtotal rows.
+    tells those apart from the subtotal rows.  The total is counted apart, so that an
+    empty table has one too.
     """
     rolled = (
         df.select("adep_p", F.month("dof").cast("int").alias("month"))
         .rollup("adep_p", "month")
         .agg(n_flights(), F.grouping_id().alias("gid"))
     )
-    level = F.when(F.col("gid") == 0, "airport_month").when(F.col("gid") == 1, "airport").otherwise("all")
-    return rolled.select(level.alias("level"), "adep_p", "month", "flights")
+    level = F.when(F.col("gid") == 0, "airport_month").otherwise("airport")
+    total = df.agg(n_flights()).select(
+        F.lit("all").alias("level"), F.lit(None).cast("string").alias("adep_p"), F.lit(None).cast("int").alias("month"), "flights"
+    )
+    return rolled.where("gid < 3").select(level.alias("level"), "adep_p", "month", "flights").unionByName(total)
 
 
 def busiest_day_per_airport(df: DataFrame) -> DataFrame:

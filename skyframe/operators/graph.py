@@ -57,7 +57,7 @@ def _adaptive_off(spark: SparkSession):
 class _Steps:
     """Cache each iterate, drop the previous one, checkpoint every ``every`` steps."""
 
-    def __init__(self, spark: SparkSession, every: int = 10):
+    def __init__(self, spark: SparkSession, every: int = 3):
         shared_root(spark)
         self.every = every
         self.n = 0
@@ -143,6 +143,8 @@ def _pagerank_loop(spark, nodes, probs, to_sink, step, n, tol, max_iter, steps_p
         ranks = new
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {done} steps; allow more or a larger tolerance")
     real_ranks = ranks.where(F.col("airport") != _SINK)
     # Mass still in transit through the virtual node at the last step is spread back
     # proportionally, so the ranks sum to one.
@@ -182,6 +184,8 @@ def connected_components(df: DataFrame, max_iter: int = 1000) -> DataFrame:
         labels = new.select("airport", "component")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_iter} steps; allow more")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("airport", "component", "size")
 
@@ -206,13 +210,15 @@ def hub_reachability(df: DataFrame, hub: str = "EDDF", max_hops: int = 10_000) -
             .join(reached, "airport", "left_anti")
             .select("airport", F.lit(hop).alias("hops"))
         )
-        nxt = nxt.checkpoint(eager=True) if hop % 10 == 0 else nxt.cache()
+        nxt = nxt.checkpoint(eager=True) if hop % 3 == 0 else nxt.cache()
         if nxt.isEmpty():
             break
         reached = reached.unionByName(nxt)
-        if hop % 10 == 0:
+        if hop % 3 == 0:
             reached = reached.checkpoint(eager=True)
         frontier = nxt
+    else:
+        raise RuntimeError(f"airports remain beyond {max_hops} hops; allow more")
     return reached
 
 

@@ -81,10 +81,12 @@ def route_heavy_hitters(df: DataFrame, phi: float = 0.25) -> DataFrame:
 def sample_by_month(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Rows kept independently with probability ``fraction``: equal fractions in every month.
 
-    Bernoulli sampling needs no per-stratum counts, so it stays one map-only pass;
-    the same seed over the same input gives the same rows.
+    The choice needs no per-stratum counts, so it stays one map-only pass.  It hashes the
+    seed with each row's file name and place in the file, so the same seed over the same
+    files gives the same rows, however the files are split.  ``df`` must come from files.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(1 << 40))
+    return df.where(draw < int(fraction * (1 << 40)))
 
 
 APPROX_DISTINCT_EXACT_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyframe.operators import airports, calendar, dedup, fleet, flight_times, graph, models, quality, sequences, sketches
 from skyframe.plans import dashboard, stores
-from skyframe.plans.batch_report import batch_report
+from skyframe.plans.batch_report import run_batch_job
 from skyframe.plans.quality_report import quality_report
 from skyframe.session import fresh_dir
 from skyframe.streaming import feed
@@ -32,11 +32,13 @@ def flight_extract(spark: SparkSession, data_dir: str, columns=dashboard.DASHBOA
 
 
 def batch_flight_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch_report(flight_list(spark, data_dir))
+    report, _seconds = run_batch_job(spark, table_path(data_dir, "flight_list"), fresh_dir(spark, "batch-filled"))
+    return report
 
 
 def quality_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
-    profile, _preview = quality_report(flight_list(spark, data_dir))
+    profile, preview = quality_report(flight_list(spark, data_dir))
+    preview.show()
     return profile
 
 
@@ -74,7 +76,9 @@ def dashboard_filtered_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_unknown_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.unknown_flights(flight_extract(spark, data_dir))
+    unknown = dashboard.unknown_flights(flight_extract(spark, data_dir))
+    unknown.show(20)
+    return unknown
 
 
 def unified_flight_view(spark: SparkSession, data_dir: str) -> DataFrame:

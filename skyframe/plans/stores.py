@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.functions.cleaning import fill_unknown
-from skyframe.functions.durations import epoch_micros
 from skyframe.operators.dedup import dedup_with_copies
 from skyframe.sources.tables import write_table
 
@@ -26,22 +25,19 @@ def partitioned_store(
     spark: SparkSession,
     flights: DataFrame,
     output_uri: str,
-    files_per_partition: int = 1,
     max_records_per_file: int | None = 1_000_000,
 ) -> DataFrame:
     """Write the filled table partitioned by dof_year and dof_month (NULL dof in its own partition).
 
-    Rows are first clustered by (year, month, salt) where the salt is a hash of the
-    aircraft and take-off time, so each task writes few partitions and a busy month
-    is spread over ``files_per_partition`` tasks; the salt is deterministic, so a
-    retried task writes the same rows.  Readers filtering on year and month read
+    Rows are clustered by year and month, so each task writes few partitions, and
+    adaptive execution splits a month that is larger than its advisory partition size
+    over several tasks.  Readers filtering on year and month read
     only the matching folders (partition pruning).
     """
     filled = fill_unknown(flights).withColumn("dof_year", F.year("dof").cast("int")).withColumn(
         "dof_month", F.month("dof").cast("int")
     )
-    salt = F.pmod(F.xxhash64("icao24", epoch_micros("first_seen")), F.lit(max(1, files_per_partition)))
-    clustered = filled.repartition("dof_year", "dof_month", salt)
+    clustered = filled.hint("rebalance", F.col("dof_year"), F.col("dof_month"))
     write_table(
         clustered, output_uri, mode="overwrite", partition_by=["dof_year", "dof_month"],
         max_records_per_file=max_records_per_file,

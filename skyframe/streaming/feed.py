@@ -26,6 +26,8 @@ version, redeliveries and re-sent batches change nothing.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +58,8 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if path.rstrip("/").endswith(".parquet"):
         parent = path.rstrip("/").rsplit("/", 1)[0]
-        return reader.option("basePath", parent).parquet(path.rstrip("/") + "*")
+        # A streaming source takes folders or patterns; this pattern matches the named path alone.
+        return reader.option("basePath", parent).parquet(path.rstrip("/")[:-1] + "[t]")
     return reader.parquet(path)
 
 
@@ -115,7 +118,7 @@ def unknown_id_alerts_stream(spark: SparkSession, feed_path: str, out_uri: str,
 
 
 class BatchLog:
-    """Per-batch folders ``<root>/<name>/batch_id=N`` plus ``_commit_N`` markers."""
+    """Per-batch folders ``<root>/<name>/batch_id=N`` plus ``_commit_[<source>_]N`` markers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -127,8 +130,12 @@ class BatchLog:
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
 
-    def commit(self, batch_id: int) -> None:
-        fs.touch(self.spark, f"{self.root}/_commit_{batch_id}")
+    def commit(self, batch_id: int, source: str = "") -> None:
+        fs.touch(self.spark, f"{self.root}/_commit_{source}{batch_id}")
+
+    def has(self, source: str) -> bool:
+        """Whether a batch from ``source`` is committed."""
+        return any(n.startswith(f"_commit_{source}") for n in fs.list_names(self.spark, self.root))
 
     def read(self, name: str, schema: str, before: int | None = None, after: int | None = None) -> DataFrame:
         ids = [b for b in self.committed() if (before is None or b < before) and (after is None or b > after)]
@@ -221,10 +228,17 @@ class FlightState:
             return base.unionByName(self.log.read(name, schema, before=before, after=snap))
         return self.log.read(name, schema, before=before)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch: DataFrame, batch_id: int, stream: str = "direct") -> None:
+        """Apply one batch, once for each stream and batch number.
+
+        Batch numbers start again with a new checkpoint, so the log numbers its batches
+        itself.  A batch that was cut off before its commit gets the same number again.
+        """
+        source = f"{stream}_{batch_id}_"
+        if self.log.has(source):
+            return
         snap = self._snapshot()
-        if snap is not None and batch_id <= snap:
-            return  # already folded into the snapshot
+        batch_id = max([-1 if snap is None else snap, *self.log.committed()]) + 1
         latest = latest_per_flight(batch)
         earlier = self._read("versions", _VERSION_SCHEMA, before=batch_id)
         before = latest_per_flight(earlier.join(latest.select(*FLIGHT_KEY), list(FLIGHT_KEY), "left_semi"))
@@ -242,11 +256,17 @@ class FlightState:
         )
         self.log.write("versions", batch_id, latest)
         self.log.write("changes", batch_id, retract.unionByName(assert_))
-        self.log.commit(batch_id)
+        self.log.commit(batch_id, source)
 
     def run(self, feed_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
         stream = feed_stream(self.spark, feed_path, max_files_per_trigger)
-        _run(stream.writeStream.foreachBatch(self.apply_batch), checkpoint)
+
+        def per_batch(batch: DataFrame, batch_id: int) -> None:
+            # The checkpoint's metadata names the stream; the name survives restarts.
+            stream_id = json.loads(self.spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+            self.apply_batch(batch, batch_id, stream_id)
+
+        _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
     def versions(self) -> DataFrame:
         """The latest version of every flight seen, deletes included."""
@@ -311,7 +331,8 @@ def correction_audit(feed: DataFrame) -> DataFrame:
     upsert = F.col("op") == "upsert"
 
     def changed(c: str) -> Column:
-        return (F.count_distinct(F.when(upsert, F.col(c))) > 1).alias(f"changed_{c if c != 'ades_p' else 'ades'}")
+        values = F.when(upsert, F.col(c))
+        return F.coalesce(F.min(values) != F.max(values), F.lit(False)).alias(f"changed_{c if c != 'ades_p' else 'ades'}")
 
     return valid.groupBy(*FLIGHT_KEY).agg(
         F.count(F.lit(1)).alias("versions"),
