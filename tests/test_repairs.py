@@ -92,7 +92,7 @@ def test_sample_does_not_depend_on_file_splits(spark, sf001):
 
 def test_busy_month_is_written_by_several_tasks(spark, sf001, tmp_path):
     flights = spark.read.parquet(f"{sf001}/flight_list.parquet")
-    flights = flights.withColumn("dof", F.when(F.col("icao24") != "", dt.date(2024, 5, 1))).repartition(8)
+    flights = flights.withColumn("dof", F.when(F.col("icao24").isNotNull(), dt.date(2024, 5, 1))).repartition(8)
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)
     spark.conf.set(size, "100k")
