@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from skyframe.plans import basics, jobs
+from skyframe.plans.batch_report import batch_report
 
 
 def _plan(df) -> str:
@@ -25,7 +26,7 @@ def test_departure_filter_reaches_the_scan(spark, sf001):
 
 
 def test_batch_report_scans_once(spark, sf001):
-    plan = _plan(jobs.batch_flight_report(spark, sf001))
+    plan = _plan(batch_report(jobs.flight_list(spark, sf001)))
     assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
 
 
