@@ -85,7 +85,7 @@ def without_common_lines(docs: DataFrame, host: str, share: float = 0.02, least:
         .join(sizes, "host")
         .where(F.col("n") > share * F.col("documents"))
         .select("host", "line", F.lit(True).alias("common"))
-    )
+    )
     left = F.when(F.col("common").isNull(), F.col("words")).otherwise(0)
     return rows.join(common, ["host", "line"], "left").groupBy("doc_id").agg(F.sum("words").alias("words"), F.sum(left).alias("words_left"))
 

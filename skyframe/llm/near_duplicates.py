@@ -146,7 +146,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, weights: Broadcast, threshold: f
     joined = (
         pairs.join(texts, pairs["a"] == texts["id"]).select("a", "b", F.col("text").alias("left"))
         .join(texts, F.col("b") == F.col("id")).select("a", "b", "left", F.col("text").alias("right"))
-    )
+    )
     return joined.where(F.arrow_udf(similarity, "double")("left", "right") >= threshold).select("a", "b")
 
 

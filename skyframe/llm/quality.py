@@ -16,7 +16,7 @@ from skyframe.llm.words import SPACES, blocks, byte_set, shingles, split
 STATISTICS = (
     "words", "mean_word", "upper", "digits", "marks", "symbols", "other_bytes",
     "repeated_next", "repeated_words", "repeated_triples", "lines", "repeated_lines",
-)
+)
 _UPPER = byte_set(bytes(range(65, 91)))
 _DIGIT = byte_set(b"0123456789")
 _MARK = byte_set(b".,;:!?'\"()-")
@@ -26,9 +26,9 @@ _OTHER = np.arange(256) >= 128
 
 def _repeats(owner: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
     """Per text, how many of its hashes equal an earlier one of its own."""
-    keys = np.sort(hashes ^ (owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-    order = np.argsort(hashes ^ (owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), kind="stable")
-    same = np.flatnonzero(keys[1:] == keys[:-1]) + 1
+    keys = hashes ^ (owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    order = np.argsort(keys, kind="stable")
+    same = np.flatnonzero(keys[order[1:]] == keys[order[:-1]]) + 1
     return np.bincount(owner[order[same]], minlength=texts)
 
 
@@ -55,7 +55,7 @@ def statistics(column: pa.Array) -> np.ndarray:
             _repeats(owner[at], triples, n) / count,
             lines.counts / count,
             _repeats(lines.owners(), lines.hashes, n) / np.maximum(lines.counts, 1),
-        ]
+        ]
         rows.append(np.column_stack([np.log1p(words.counts), np.log1p(letters / count), *[np.sqrt(x) for x in shares]]))
     return np.concatenate(rows) if rows else np.zeros((0, len(STATISTICS)))
 
