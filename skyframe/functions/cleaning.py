@@ -31,3 +31,9 @@ def is_missing(col: Column | str, sentinel: str = SENTINEL) -> Column:
     """True when the value is NULL or exactly the sentinel (case-sensitive)."""
     c = F.col(col) if isinstance(col, str) else col
     return c.isNull() | (c == F.lit(sentinel))
+
+
+def is_known(col: Column | str, sentinel: str = SENTINEL) -> Column:
+    """True when the value is neither NULL, empty nor exactly the sentinel; never NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(~c.isin("", sentinel), F.lit(False))

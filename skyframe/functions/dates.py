@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +29,32 @@ def parse_date_text(col: Column | str) -> Column:
     )
 
 
+# The parts of a named date format, with their digits.
+DATE_PARTS = {"YYYY": 4, "MM": 2, "DD": 2}
+
+
+def _formatted_date(text: Column, date_format: str) -> Column:
+    """The valid calendar date that the whole text gives in a format such as ``DD/MM/YYYY``, else NULL."""
+    starts = {part: date_format.find(part) for part in DATE_PARTS}
+    if min(starts.values()) < 0:
+        raise ValueError(f"a date format needs {', '.join(DATE_PARTS)}: {date_format}")
+    pattern = re.escape(date_format)
+    for part, digits in DATE_PARTS.items():
+        pattern = pattern.replace(part, f"[0-9]{{{digits}}}", 1)
+    iso = F.concat_ws("-", *[F.substring(text, starts[part] + 1, digits) for part, digits in DATE_PARTS.items()])
+    return F.when(text.rlike(f"^{pattern}\\z"), F.try_to_date(iso, "yyyy-MM-dd"))
+
+
+def date_from_formats(col: Column | str, formats: Sequence[str] = ()) -> Column:
+    """(date, format) of a text: ISO as in ``parse_date_text``, else the first named format that fits, else NULLs."""
+    trimmed = F.trim(_col(col).cast("string"))
+    found = F.lit(None).cast("struct<date:date,format:string>")
+    tries = [("ISO", parse_date_text(col)), *[(f, _formatted_date(trimmed, f)) for f in formats]]
+    for name, date in reversed(tries):
+        found = F.when(date.isNotNull(), F.struct(date.alias("date"), F.lit(name).alias("format"))).otherwise(found)
+    return found
+
+
 def day_number(col: Column | str) -> Column:
     """Days since 1970-01-01 as an integer, for range windows over dates."""
     return F.unix_date(_col(col))

@@ -9,8 +9,8 @@ so a route carrying a third of all flights would sit in a single task.
 1. counts values per (group, bin) -- a partial aggregate, tiny output;
 2. runs a cumulative sum over each group's bins to find the bin(s) holding the
    middle rank(s) -- at most two bins per group;
-3. keeps only the rows of those bins (a semi-join with a table of at most two
-   rows per group) and ranks values inside (group, bin).
+3. keeps only the rows of those bins (a join with a table of at most two rows per
+   group) and ranks values inside (group, bin).
 
 Only one bin of a hot group is ever sorted, and the result is exact: the mean of
 the two middle values for an even count.
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyframe.functions.durations import minutes_between
@@ -29,13 +29,10 @@ from skyframe.operators.counts import n_flights
 DURATION = "duration_min"
 
 
-def exact_median(
-    df: DataFrame, keys: Sequence[str], value: str, bin_width: float = 1.0, out: str = "median", extras: bool = False
-) -> DataFrame:
-    """keys..., ``out``: the exact median of ``value`` per group (NULL values are ignored).
+def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, Column], bin_width: float = 1.0) -> DataFrame:
+    """keys..., n, min, max and, for each name in ``ranks``, the value at that rank of its group.
 
-    With ``extras`` the result also has ``n``, ``min`` and ``max`` of the group, taken
-    from the same histogram pass.
+    Ranks start at 1 and may use ``n``, the number of non-NULL values in the group.
     """
     keys = list(keys)
     rows = df.where(F.col(value).isNotNull()).select(
@@ -48,24 +45,32 @@ def exact_median(
     group = Window.partitionBy(*keys)
     hist = (
         hist.withColumn("__cum", F.sum("__c").over(run))
-        .withColumn("__n", F.sum("__c").over(group))
-        .withColumn("__min", F.min("__lo").over(group))
-        .withColumn("__max", F.max("__hi").over(group))
+        .withColumn("n", F.sum("__c").over(group))
+        .withColumn("min", F.min("__lo").over(group))
+        .withColumn("max", F.max("__hi").over(group))
     )
     below = F.col("__cum") - F.col("__c")
-    targets = None
-    for rank in ((F.col("__n") + 1) / 2, F.col("__n") / 2 + 1):
-        r = F.floor(rank).cast("long")
-        t = hist.where((below < r) & (r <= F.col("__cum"))).select(
-            *keys, "__bin", (r - below).alias("__r"), "__n", "__min", "__max"
-        )
-        targets = t if targets is None else targets.unionByName(t)
-    bins = targets.select(*keys, "__bin").distinct()
-    cand = rows.join(bins, keys + ["__bin"], "left_semi")
+    wanted = F.array(*[F.struct(F.lit(name).alias("name"), (rank.cast("long") - below).alias("r")) for name, rank in ranks.items()])
+    bins = hist.select(*keys, "__bin", "n", "min", "max", F.filter(wanted, lambda w: w["r"].between(1, F.col("__c"))).alias("__wanted"))
+    cand = rows.join(bins.where(F.size("__wanted") > 0), [*keys, "__bin"])
     cand = cand.withColumn("__r", F.row_number().over(Window.partitionBy(*keys, "__bin").orderBy("__v")))
-    picked = cand.join(targets, keys + ["__bin", "__r"], "inner")
-    more = [F.first("__n").alias("n"), F.first("__min").alias("min"), F.first("__max").alias("max")] if extras else []
-    return picked.groupBy(*keys).agg(F.avg("__v").alias(out), *more)
+    picked = cand.withColumn("__wanted", F.filter("__wanted", lambda w: w["r"] == F.col("__r"))).where(F.size("__wanted") > 0)
+    at = [F.max(F.when(F.array_contains("__wanted.name", name), F.col("__v"))).alias(name) for name in ranks]
+    return picked.groupBy(*keys, "n", "min", "max").agg(*at)
+
+
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, bin_width: float = 1.0, out: str = "median", extras: bool = False
+) -> DataFrame:
+    """keys..., ``out``: the exact median of ``value`` per group (NULL values are ignored).
+
+    With ``extras`` the result also has ``n``, ``min`` and ``max`` of the group, taken
+    from the same histogram pass.
+    """
+    middle = {"__low": F.floor((F.col("n") + 1) / 2), "__high": F.floor(F.col("n") / 2) + 1}
+    found = values_at_ranks(df, keys, value, middle, bin_width)
+    median = ((F.col("__low") + F.col("__high")) / 2).alias(out)
+    return found.select(*keys, median, *(["n", "min", "max"] if extras else []))
 
 
 def with_duration(df: DataFrame) -> DataFrame:
@@ -92,6 +97,19 @@ def route_duration_stats(df: DataFrame) -> DataFrame:
     )
 
 
+def route_hour_profile(df: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
+    """adep_p, ades_p, hour, flights, pN_min..., spread_min: flight times per directed route and hour of take-off.
+
+    pN is the least flight time that at least N percent of the group's flights do not
+    exceed; the spread lies between the first and the last percentile.
+    """
+    rows = _route_durations(df).withColumn("hour", F.hour("first_seen"))
+    names = {f"p{p}_min": F.floor((F.col("n") * p + 99) / 100) for p in percents}
+    found = values_at_ranks(rows, ["adep_p", "ades_p", "hour"], DURATION, names)
+    spread = F.col(f"p{percents[-1]}_min") - F.col(f"p{percents[0]}_min")
+    return found.select("adep_p", "ades_p", "hour", F.col("n").alias("flights"), *names, spread.alias("spread_min"))
+
+
 def duration_outliers(df: DataFrame, factor: float = 3.0) -> DataFrame:
     """Rows whose flight time exceeds ``factor`` x or is below 1/``factor`` of their route's median."""
     rows = _route_durations(df)
@@ -137,3 +155,11 @@ SELECT r.icao24, r.first_seen, r.adep_p, r.ades_p, r.duration_min, m.route_media
 FROM r JOIN m USING (adep_p, ades_p)
 WHERE r.duration_min > 3 * m.route_median_min OR r.duration_min < m.route_median_min / 3
 """
+
+ROUTE_HOUR_PROFILE_SQL = f"""
+SELECT *, p90_min - p10_min AS spread_min FROM (
+  SELECT adep_p, ades_p, CAST(hour(first_seen) AS INT) AS hour, count(*) AS flights, quantile_disc(d, 0.1) AS p10_min,
+         quantile_disc(d, 0.5) AS p50_min, quantile_disc(d, 0.9) AS p90_min
+  FROM (SELECT *, {_DURATION_SQL} AS d FROM flight_list
+        WHERE adep_p IS NOT NULL AND ades_p IS NOT NULL AND last_seen >= first_seen) GROUP BY 1, 2, 3)
+"""

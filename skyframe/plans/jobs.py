@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyframe.operators import airports, calendar, dedup, fleet, flight_times, graph, models, quality, sequences, sketches
+from skyframe.operators import airports, calendar, fleet, flight_times, graph, models, quality, repairs, sequences, sketches, traffic
 from skyframe.plans import dashboard, stores
 from skyframe.plans.batch_report import run_batch_job
 from skyframe.plans.quality_report import quality_report
+from skyframe.plans.workflow import table_to_dashboard
 from skyframe.session import fresh_dir
 from skyframe.streaming import feed
 from skyframe.sources.tables import copy_dataset, read_folder, read_table, table_path
@@ -100,6 +101,32 @@ def incremental_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFra
     return dashboard.incremental_dashboard(spark, extract, fresh_dir(spark, "dashboard-state"))
 
 
+def table_to_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    panels, unknown = table_to_dashboard(spark, flight_list(spark, data_dir), fresh_dir(spark, "workflow"))
+    unknown.show(20)
+    return panels
+
+
+# Repairs ---------------------------------------------------------------------------
+
+
+def clean_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = fresh_dir(spark, "cleaned")
+    return repairs.clean_and_save(spark, flight_list(spark, data_dir), f"{run}/flights", f"{run}/quarantine")
+
+
+def recover_aircraft_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.recover_aircraft_details(flight_list(spark, data_dir))
+
+
+def join_flight_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.join_fragments(flight_list(spark, data_dir))
+
+
+def repair_extract_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.repair_dates(read_folder(spark, table_path(data_dir, "flight_extract"), id_column=None))
+
+
 # Quality ---------------------------------------------------------------------------
 
 
@@ -259,8 +286,16 @@ def overlapping_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.overlapping_flights(flight_list(spark, data_dir))
 
 
-def dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup.dedup_with_copies(flight_list(spark, data_dir))
+def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flight_times.route_hour_profile(flight_list(spark, data_dir))
+
+
+def aircraft_daily_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.daily_rotations(flight_list(spark, data_dir))
+
+
+def airborne_peak_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.airborne_peaks(flight_list(spark, data_dir))
 
 
 # Sketches and samples --------------------------------------------------------------
@@ -293,6 +328,14 @@ def hub_reachability_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.hub_reachability(flight_list(spark, data_dir), hub="EDDF")
 
 
+def hub_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.hub_connections(flight_list(spark, data_dir))
+
+
+def earliest_arrival_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.earliest_arrivals(flight_list(spark, data_dir))
+
+
 # Flight message feed ---------------------------------------------------------------
 
 
@@ -310,6 +353,14 @@ def feed_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.correction_audit(read_table(spark, _feed_path(data_dir)))
 
 
+def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.version_history(read_table(spark, _feed_path(data_dir)))
+
+
+def feed_snapshot_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.monthly_snapshots(spark, _feed_path(data_dir), fresh_dir(spark, "feed-months"))
+
+
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_dir(spark, "feed-dedup")
     return feed.dedup_messages_stream(spark, _feed_path(data_dir), f"{run}/out", f"{run}/checkpoint")

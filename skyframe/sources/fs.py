@@ -11,6 +11,12 @@ def _fs(spark: SparkSession, uri: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, uri: str) -> str:
+    """The URI with its scheme and host, so that two names of one place are equal."""
+    fs, path = _fs(spark, uri)
+    return fs.makeQualified(path).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     fs, path = _fs(spark, uri)
     return bool(fs.exists(path))

@@ -11,10 +11,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyframe.sources import fs
+
 # Columns of the flight table, in schema order.
 FLIGHT_COLUMNS = (
     "icao24",
@@ -70,6 +74,27 @@ def read_table(
     return df
 
 
+def read_nanosecond_flights(spark: SparkSession, uri: str) -> DataFrame:
+    """Read a flight table whose times are nanosecond timestamps, as data-frame tools write them.
+
+    Spark reads such columns only as whole numbers; this sets the session's option for
+    that, which must stay on until the result has been used.  Times come back at the
+    microsecond they fall in, ``dof`` as a date; columns in another type stay as they are.
+    """
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    flights = read_table(spark, uri)
+    stored = dict(flights.dtypes)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def whole(name: str, nanos: int) -> Column:
+        """Whole units of ``nanos`` since 1970, rounded down also before it, in whole-number arithmetic."""
+        return F.expr(f"({name} - pmod({name}, {nanos}L)) div {nanos}L")
+
+    times = {c: F.timestamp_add("MICROSECOND", whole(c, 1000), epoch) for c in ("first_seen", "last_seen")}
+    times["dof"] = F.date_from_unix_date(whole("dof", 86_400_000_000_000).cast("int"))
+    return flights.withColumns({c: value for c, value in times.items() if stored.get(c) == "bigint"})
+
+
 def normalize_id_column(df: DataFrame, target: str = "flight_id", aliases=ID_ALIASES) -> DataFrame:
     """Bring the id column to one name.
 
@@ -111,7 +136,9 @@ def read_folder(
     target = path if is_glob or path.rstrip("/").endswith(".parquet") else f"{path.rstrip('/')}/*.parquet"
     try:
         df = spark.read.option("mergeSchema", "true").parquet(target)
-    except Exception as exc:  # Spark raises an AnalysisException for a glob without a match
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"no Parquet file found at {target}") from exc
     if id_column is not None and any(a in df.columns for a in ID_ALIASES):
         df = normalize_id_column(df, id_column)
@@ -120,20 +147,11 @@ def read_folder(
     return df
 
 
-def _norm(uri: str) -> str:
-    for prefix in ("file://", "file:"):
-        if uri.startswith(prefix):
-            uri = uri[len(prefix):]
-    return uri.rstrip("/") + "/"
-
-
 def _overlaps(df: DataFrame, out_uri: str) -> bool:
-    out = _norm(out_uri)
-    try:
-        inputs = df.inputFiles()
-    except Exception:
-        return False
-    return any(_norm(f).startswith(out) for f in inputs)
+    """Whether an input file of ``df`` lies at or under ``out_uri``, both in their filesystem's full form."""
+    spark = df.sparkSession
+    out = fs.qualified(spark, out_uri)
+    return any(f == out or f.startswith(out + "/") for f in (fs.qualified(spark, unquote(i)) for i in df.inputFiles()))
 
 
 def write_table(

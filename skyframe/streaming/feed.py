@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyframe.functions.codes import ICAO24_LOWER, full_match
@@ -209,10 +209,14 @@ class FlightState:
     flight, deletes kept so an older message arriving later cannot revive a
     flight, and the net change rows); readers then read the snapshot and the
     batches after it, so the work per batch no longer grows with the feed's age.
+    With ``compact_every`` this happens by itself after so many batches.  Without
+    ``track_changes`` no change rows are kept, and a batch only appends its versions.
     """
 
-    def __init__(self, spark: SparkSession, state_uri: str):
+    def __init__(self, spark: SparkSession, state_uri: str, compact_every: int | None = None, track_changes: bool = True):
         self.spark = spark
+        self.compact_every = compact_every
+        self.track_changes = track_changes
         self.root = state_uri.rstrip("/")
         self.log = BatchLog(spark, state_uri)
 
@@ -236,10 +240,19 @@ class FlightState:
         """
         source = f"{stream}_{batch_id}_"
         if self.log.has(source):
+            self._compact_if_due()
             return
         snap = self._snapshot()
         batch_id = max([-1 if snap is None else snap, *self.log.committed()]) + 1
         latest = latest_per_flight(batch)
+        if self.track_changes:
+            self.log.write("changes", batch_id, self._changes_by(latest, batch_id))
+        self.log.write("versions", batch_id, latest)
+        self.log.commit(batch_id, source)
+        self._compact_if_due()
+
+    def _changes_by(self, latest: DataFrame, batch_id: int) -> DataFrame:
+        """Signed rows for the flights that a batch changes: the version left and the one taken."""
         earlier = self._read("versions", _VERSION_SCHEMA, before=batch_id)
         before = latest_per_flight(earlier.join(latest.select(*FLIGHT_KEY), list(FLIGHT_KEY), "left_semi"))
         after = latest_per_flight(before.unionByName(latest))
@@ -254,9 +267,16 @@ class FlightState:
         assert_ = pair.where(F.col("a.op") == "upsert").select(
             F.lit(1).alias("sign"), *[(F.col(c) if c in FLIGHT_KEY else F.col(f"a.{c}")).alias(c) for c in FLIGHT_FIELDS]
         )
-        self.log.write("versions", batch_id, latest)
-        self.log.write("changes", batch_id, retract.unionByName(assert_))
-        self.log.commit(batch_id, source)
+        return retract.unionByName(assert_)
+
+    def _open_batches(self) -> list[int]:
+        """Committed batches that no snapshot holds yet."""
+        snap = self._snapshot()
+        return [b for b in self.log.committed() if snap is None or b > snap]
+
+    def _compact_if_due(self) -> None:
+        if self.compact_every and len(self._open_batches()) >= self.compact_every:
+            self.compact()
 
     def run(self, feed_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
         stream = feed_stream(self.spark, feed_path, max_files_per_trigger)
@@ -280,21 +300,66 @@ class FlightState:
 
     def compact(self) -> int | None:
         """Fold all committed batches into a snapshot; returns the last batch id folded in."""
-        ids = self.log.committed()
-        if not ids:
-            return None
-        upto = max(ids)
-        snap = self._snapshot()
-        if snap is not None and snap >= upto:
-            return snap
+        batches = self._open_batches()
+        if not batches:
+            return self._snapshot()
+        upto = max(batches)
         versions = latest_per_flight(self._read("versions", _VERSION_SCHEMA, before=upto + 1))
         versions.write.mode("overwrite").parquet(f"{self.root}/snapshot/versions/upto={upto}")
         current = self.spark.read.parquet(f"{self.root}/snapshot/versions/upto={upto}")
-        net = current.where(F.col("op") == "upsert").select(F.lit(1).alias("sign"), *FLIGHT_FIELDS)
-        net.write.mode("overwrite").parquet(f"{self.root}/snapshot/changes/upto={upto}")
+        if self.track_changes:
+            net = current.where(F.col("op") == "upsert").select(F.lit(1).alias("sign"), *FLIGHT_FIELDS)
+            net.write.mode("overwrite").parquet(f"{self.root}/snapshot/changes/upto={upto}")
+        status = current.agg(
+            F.lit(len(batches)).cast("long").alias("batches"),
+            F.count_if(F.col("op") == "upsert").alias("flights"),
+            F.count_if(F.col("op") == "delete").alias("tombstones"),
+        )
+        status.write.mode("overwrite").parquet(f"{self.root}/status/upto={upto}")
         fs.touch(self.spark, f"{self.root}/_snapshot_{upto}")
         return upto
 
+    def snapshot_status(self) -> DataFrame:
+        """compaction (1, 2, ...), batches, flights, tombstones: what each compaction folded in and kept."""
+        done = sorted(int(n.split("_")[-1]) for n in fs.list_names(self.spark, self.root) if n.startswith("_snapshot_"))
+        if not done:
+            return self.spark.createDataFrame([], "compaction int, batches long, flights long, tombstones long")
+        status = self.spark.read.parquet(f"{self.root}/status")
+        number = F.array_position(F.lit(done).cast("array<long>"), F.col("upto").cast("long"))
+        return status.where(number > 0).select(number.cast("int").alias("compaction"), "batches", "flights", "tombstones")
+
+
+def monthly_snapshots(spark: SparkSession, feed_path: str, run_uri: str, compact_every: int = 6) -> DataFrame:
+    """Merge the feed into a flight table month by month and return the status of its compactions.
+
+    The stream lands the messages by month of receipt; each month is then one batch.
+    """
+    month = F.trunc(F.to_date("received_at"), "month").alias("received_month")
+    landing = feed_stream(spark, feed_path).select("*", month).writeStream.format("parquet").partitionBy("received_month")
+    _run(landing.option("path", f"{run_uri}/landed"), f"{run_uri}/checkpoint")
+    landed = spark.read.parquet(f"{run_uri}/landed")
+    state = FlightState(spark, f"{run_uri}/state", compact_every, track_changes=False)
+    # One value per calendar month.
+    months = sorted(row[0] for row in landed.select("received_month").distinct().collect())
+    for i, value in enumerate(months):
+        state.apply_batch(landed.where(F.col("received_month") == value), i, "months")
+    state.compact()
+    return state.snapshot_status()
+
+
+def version_history(feed: DataFrame) -> DataFrame:
+    """Every version of each flight: its number, when it was valid, and the flight's columns as sent.
+
+    A version ends with the flight's next message, a delete included; ``valid_to`` is
+    NULL while it is current.  One shuffle by flight serves both steps.
+    """
+    messages = feed.where(F.col("op").isin(*VALID_OPS)).repartition(*FLIGHT_KEY).dropDuplicates([*FLIGHT_KEY, "msg_id"])
+    flight = Window.partitionBy(*FLIGHT_KEY).orderBy("received_at", "msg_id")
+    upserts = F.count_if(F.col("op") == "upsert").over(flight.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ordered = messages.withColumns({"version": upserts.cast("int"), "valid_to": F.lead("received_at").over(flight)})
+    rest = [c for c in FLIGHT_FIELDS if c not in FLIGHT_KEY]
+    return ordered.where(F.col("op") == "upsert").select(*FLIGHT_KEY, "version", F.col("received_at").alias("valid_from"), "valid_to", *rest)
+
 
 def _net(changes: DataFrame, *keys: Column) -> DataFrame:
     return (
@@ -403,3 +468,22 @@ SELECT icao24, first_seen, count(*) AS versions, min(received_at) AS first_recei
        count(DISTINCT CASE WHEN op = 'upsert' THEN last_seen END) > 1 AS changed_last_seen
 FROM m GROUP BY 1, 2
 """
+
+VERSION_HISTORY_SQL = """
+WITH m AS (SELECT DISTINCT * FROM flight_feed WHERE op IN ('upsert', 'delete')),
+o AS (SELECT *, lead(received_at) OVER w AS valid_to, count(*) FILTER (WHERE op = 'upsert') OVER w AS version
+      FROM m WINDOW w AS (PARTITION BY icao24, first_seen ORDER BY received_at, msg_id))
+SELECT icao24, first_seen, CAST(version AS INT) AS version, received_at AS valid_from, valid_to, flight_id, last_seen, dof,
+       adep_p, ades_p, registration, model, typecode
+FROM o WHERE op = 'upsert'
+"""
+
+MONTHLY_SNAPSHOTS_SQL = """
+WITH m AS (SELECT *, dense_rank() OVER (ORDER BY date_trunc('month', received_at)) AS batch FROM flight_feed),
+c AS (SELECT CAST(ceil(batch / 6.0) AS INT) AS compaction, count(DISTINCT batch) AS batches, max(batch) AS upto FROM m GROUP BY 1),
+v AS (SELECT c.compaction, m.icao24, m.first_seen, arg_max(m.op, (m.received_at, m.msg_id)) AS op
+      FROM c JOIN m ON m.batch <= c.upto AND m.op IN ('upsert', 'delete') GROUP BY 1, 2, 3)
+SELECT compaction, any_value(batches) AS batches, count(*) FILTER (WHERE op = 'upsert') AS flights,
+       count(*) FILTER (WHERE op = 'delete') AS tombstones
+FROM c LEFT JOIN v USING (compaction) GROUP BY 1
+"""
