@@ -17,7 +17,7 @@ _LOCAL_ROOT: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "skyframe") -> SparkSession:
-    """A session tuned for this library: AQE on, UTC clock, no web UI."""
+    """A session tuned for this library: AQE on, UTC clock, no web UI, streaming state on disk instead of the heap."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -27,6 +27,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 
