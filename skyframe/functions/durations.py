@@ -16,5 +16,7 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_micros(col: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 on the stored (wall) clock, as a long."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c.cast("timestamp_ntz"))
+    c = (F.col(col) if isinstance(col, str) else col).cast("timestamp_ntz")
+    # Built from calendar parts: a difference of timestamps would go through the session's time zone.
+    seconds = F.unix_date(F.to_date(c)).cast("long") * 86_400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
