@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm import decontamination, language, mixing, near_duplicates, sharding
-from skyframe.llm.storage import written
+from skyframe.llm.storage import given_ids, unique_ids, written
 
 SHARDS = 40
 #: Part of the remaining tokens that the mix takes, each document at most once.
@@ -27,9 +27,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def unique_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    classes = near_duplicates.duplicate_classes(docs)
-    return docs.join(classes.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates, also where rows repeat a doc_id or have none."""
+    rows, ids = unique_ids(docs)
+    classes = near_duplicates.duplicate_classes(rows)
+    kept = rows.join(classes.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti")
+    return given_ids(kept, ids, "doc_id").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +41,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents up to their source's share of the token budget."""
-    plan = mixing.mix_plan(docs, mixing.corpus_levels(), mixing.CORPUS_WEIGHTS, MIX_SHARE, max_epochs=1, seed=17)
-    return docs.join(plan.where("copies = 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Take documents up to their source's share of the token budget; each row counts by itself."""
+    rows, ids = unique_ids(docs)
+    plan = mixing.mix_plan(rows, mixing.corpus_levels(), mixing.CORPUS_WEIGHTS, MIX_SHARE, max_epochs=1, seed=17)
+    kept = rows.join(plan.where("copies = 0").select("doc_id"), "doc_id", "left_anti")
+    return given_ids(kept, ids, "doc_id").select(*docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm.anchors import by_key, repeated_keys, window_minima
-from skyframe.llm.storage import written
+from skyframe.llm.storage import given_ids, unique_ids, written
 from skyframe.llm.words import Block, power_tables, blocks, mix
 
 LENGTH = 100
@@ -181,11 +181,15 @@ def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """Each document's remaining bytes: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (binary)."""
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    """Each document's remaining bytes: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (binary).
+
+    Rows that repeat a doc_id are documents of their own, one after the other; those
+    without one come last.
+    """
+    texts, ids = unique_ids(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
+    spans = repeated_spans(texts).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(spans, "doc_id", "left").mapInArrow(_keep_rest, schema)
+    return given_ids(texts.join(spans, "doc_id", "left").mapInArrow(_keep_rest, schema), ids, "doc_id")
 
 
 def document_remains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,8 +128,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", name: st
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted language of every document, learned from two thirds of them; held_out marks the other third."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    """Predicted language of every document, learned from two thirds of them; held_out marks the others and rows without doc_id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = fit(documents.where(~held_out).select("lang", "text"))
     return identify(documents.select("doc_id", "text"), model).select(

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyframe.llm.storage import written
+from skyframe.llm.storage import given_ids, unique_ids, written
 from skyframe.llm.words import SPACES, blocks, byte_set, mix, shingles, split
 
 _SYMBOL = byte_set(b"#*$%&|<>")
@@ -91,13 +91,17 @@ def without_common_lines(docs: DataFrame, host: str, share: float = 0.02, least:
 
 
 def document_rules(spark: SparkSession, data_dir: str, least_left: float = 0.5) -> DataFrame:
-    """Counts and verdicts for every document; one that loses over half of its words with common lines is not kept."""
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    """Counts and verdicts for every document; one that loses over half of its words with common lines is not kept.
+
+    Rows that repeat a doc_id or have none are judged each by itself.
+    """
+    documents, ids = unique_ids(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source"))
     count = F.arrow_udf(text_counts, "struct<" + ",".join(f"{x}:bigint" for x in _FIELDS) + ">")
     counted = documents.select("doc_id", count(F.coalesce("text", F.lit(""))).alias("c")).select("doc_id", "c.*")
     lines = without_common_lines(documents, "source")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     depleted = F.coalesce(F.col("words_left") < least_left * F.col("words"), F.lit(False))
-    return counted.join(lines, "doc_id", "left").select(
+    verdicts = counted.join(lines, "doc_id", "left").select(
         "doc_id", *_FIELDS, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), F.coalesce("words_left", F.lit(0)).alias("n_words_left")
     )
+    return given_ids(verdicts, ids, "doc_id")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm.components import components
-from skyframe.llm.storage import written
+from skyframe.llm.storage import given_ids, unique_ids, written
 from skyframe.llm.words import PUNCTUATION, Block, blocks, mix, shingles, split
 
 SHINGLE = 5
@@ -174,7 +174,8 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Classes join documents through chains of pairs at or above the threshold.  Copies
     of a text share a class and are compared once.  NULL counts as empty; texts of
-    fewer than five words have copies only.  doc_id must be unique.
+    fewer than five words have copies only.  Rows that repeat a doc_id or have none are
+    documents of their own; a class of rows without doc_id has a NULL class_id.
 
     Documents that share a band are compared with one of them: the one with the most
     company in all its bands, which is the least edited of a group.  Those that stay in
@@ -182,7 +183,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     their bands, and compared again.  So the work grows with the documents, not with
     the pairs of a large group.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs, ids = unique_ids(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     lowered = docs.select("doc_id", F.lower("text").alias("text"), F.sha2("text", 256).alias("body"))
     weights = docs.sparkSession.sparkContext.broadcast(shingle_weights(lowered.select("text")))
     signed = written(with_bands(lowered, weights).select("doc_id", "body", "bands"), "bands")
@@ -202,10 +203,12 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     classes = components(links)
 
     final = first.select("body", F.col("f.doc_id").alias("doc")).join(classes, F.col("doc") == F.col("node"), "left")
-    return signed.select("doc_id", "body").join(final.select("body", F.coalesce("component", "doc").alias("class_id")), "body").select("doc_id", "class_id")
+    found = signed.select("doc_id", "body").join(final.select("body", F.coalesce("component", "doc").alias("class_id")), "body")
+    return given_ids(found.select("doc_id", "class_id"), ids, "doc_id", "class_id")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per document: its near-duplicate class, and whether it stands for that class."""
-    classes = duplicate_classes(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    """One row per document: its near-duplicate class, and whether it stands for that class, which one row of each does."""
+    documents, ids = unique_ids(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    classes = duplicate_classes(documents)
+    return given_ids(classes.withColumn("kept", F.col("doc_id") == F.col("class_id")), ids, "doc_id", "class_id")

@@ -145,8 +145,8 @@ def with_score(measured: DataFrame, model: Discriminant, name: str = "score") ->
 
 
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Quality score of every document, learned from three quarters of the labels; held_out marks the other quarter."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    """Quality score of every document, learned from three quarters of the labels; held_out marks the others and rows without doc_id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     measured = written(with_statistics(documents).select("doc_id", "statistics"), "statistics")

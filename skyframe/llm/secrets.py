@@ -75,7 +75,8 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...]
     """New ledger rows for `versions` (id, blob, text): the pairs of blob and rule version that `ledger` lacks.
 
     One version stands for all with its content.  Only its id takes part in the search
-    for unseen pairs; its text crosses the network once.
+    for unseen pairs; its text crosses the network once.  Versions may share an id or
+    have none; repeated rows may repeat ledger rows, which count once.
     """
     seen = ledger.groupBy("blob").agg(F.collect_set("rule").alias("seen"))
     wanted = F.array(*[F.lit(rule.key) for rule in rules])
@@ -87,7 +88,8 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...]
         .where(F.size("rules") > 0)
         .select("id", "blob", "rules")
     )
-    texts = versions.select("id", "text").join(unseen, "id")
+    one = unseen.select(F.col("id").alias("_id"), F.col("blob").alias("_blob"), "rules")
+    texts = versions.select("id", "blob", "text").join(one, (F.col("blob") == F.col("_blob")) & F.col("id").eqNullSafe(F.col("_id")))
     results = [
         F.when(
             F.array_contains("rules", rule.key),
@@ -107,7 +109,7 @@ def with_findings(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...
         ledger.where(F.col("rule").isin([rule.key for rule in rules]) & (F.size("spans") > 0))
         .withColumn("rank", order[F.col("rule")])
         .groupBy("blob")
-        .agg(F.collect_list(F.struct("rank", "spans")).alias("by_rule"))
+        .agg(F.collect_set(F.struct("rank", "spans")).alias("by_rule"))
     )
     flat = F.flatten(
         F.transform(

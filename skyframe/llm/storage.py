@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, and running totals that no single task has to hold."""
+"""Intermediate tables in the cluster's shared folder, ids, and running totals that no single task has to hold."""
 
 from __future__ import annotations
 
@@ -27,6 +27,32 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unique_ids(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """`docs` (doc_id, text and others) with a doc_id of its own for every row, and the way back: a table (doc_id, given_id), or None.
+
+    Tables whose doc_id is unique come back as they are.  Where rows repeat a doc_id or
+    have none, all rows get new numbers in the order of the old ones, NULL last.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+    if ids.where("n > 1 or doc_id is null").isEmpty():
+        return docs, None
+    ordered = docs.select(F.struct(*docs.columns).alias("row")).orderBy(F.col("row.doc_id").asc_nulls_last(), F.xxhash64("row.text"))
+    rows = written(ordered.select(F.monotonically_increasing_id().alias("number"), "row"), "rows")
+    renamed = rows.select(*[F.col("number").alias(c) if c == "doc_id" else F.col(f"row.{c}") for c in docs.columns])
+    return renamed, rows.select(F.col("number").alias("doc_id"), F.col("row.doc_id").alias("given_id"))
+
+
+def given_ids(found: DataFrame, ids: DataFrame | None, *columns: str) -> DataFrame:
+    """`found` with the doc_ids that the documents had before ``unique_ids``, in the named columns."""
+    if ids is None:
+        return found
+    names = found.columns
+    for column in columns:
+        back = ids.select(F.col("doc_id").alias(column), F.col("given_id").alias("_given"))
+        found = found.join(back, column).withColumn(column, F.col("_given")).select(*names)
+    return found
+
+
 def running_total(df: DataFrame, groups: list[str], order: Column, tie: str, amount: Column, name: str) -> DataFrame:
     """Add `name`: the sum of `amount` over the rows before this one in its group.
 
