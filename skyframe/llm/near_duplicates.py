@@ -9,6 +9,7 @@ shingles of both texts, decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ FREQUENCY_BUCKETS = 1 << 16
 RARE = 0.2
 BANDS, ROWS = 12, 4
 _HASH_BITS = np.uint64(44)
+_DRAW_BITS = 16
 
 
 def shingle_counts(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,44 +66,66 @@ def _log_weights(hashes: np.ndarray, counts: np.ndarray, weights: np.ndarray) ->
     return np.log(counts * weights[(hashes % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)]).astype(np.float32)
 
 
-def _pools() -> tuple[np.ndarray, ...]:
+@dataclass
+class Draws:
     """Random draws shared by all tasks: r and log c from Gamma(2, 1), beta uniform, and a multiplier per sample."""
-    pick = np.random.default_rng(20)
-    r = pick.gamma(2.0, 1.0, 1 << 16).astype(np.float32)
-    log_c = np.log(pick.gamma(2.0, 1.0, 1 << 16)).astype(np.float32)
-    beta = pick.random(1 << 16, np.float32)
-    return r, 1 / r, log_c, beta, pick.integers(1, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
+    r: np.ndarray
+    log_c: np.ndarray
+    beta: np.ndarray
+    multipliers: np.ndarray
 
-def band_keys(block: Block, weights: np.ndarray, pools: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts of the block that have a shingle, and a row of band keys for each."""
-    r, inverse, log_c, beta, multipliers = pools
+    @classmethod
+    def seeded(cls, seed: int = 20) -> Draws:
+        pick = np.random.default_rng(seed)
+        r, c = (pick.gamma(2.0, 1.0, 1 << _DRAW_BITS).astype(np.float32) for _ in range(2))
+        beta = pick.random(1 << _DRAW_BITS, np.float32)
+        return cls(r, np.log(c), beta, pick.integers(1, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1))
+
+    def steps(self, log_w: np.ndarray | np.float32, at: np.ndarray | slice) -> np.ndarray:
+        """The weight, rounded down on the draw's own grid."""
+        return np.floor(log_w / self.r[at] + self.beta[at])
+
+    def ranks(self, log_w: np.ndarray | np.float32, at: np.ndarray | slice) -> np.ndarray:
+        """The draw's value as the top 20 bits of an integer of the same order; a shingle's hash fits below."""
+        value = self.log_c[at] - self.r[at] * (self.steps(log_w, at) - self.beta[at] + 1)
+        bits = value.astype(np.float32).view(np.uint32)
+        ordered = np.where(bits >> np.uint32(31), ~bits, bits | np.uint32(1 << 31)) >> np.uint32(12)
+        return ordered.astype(np.uint64) << _HASH_BITS
+
+
+def band_keys(block: Block, weights: np.ndarray, draws: Draws) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of the block that have a shingle, and a row of band keys for each.
+
+    Most shingles are rare and occur once, so they share one weight, whose draws are
+    computed once for the block.
+    """
     owner, hashes, counts = shingle_counts(block)
     if not len(owner):
         return np.zeros(0, np.int64), np.zeros((0, BANDS), np.uint64)
     heads = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
-    sizes = np.diff(np.append(heads, len(owner)))
-    place = np.repeat(np.arange(len(heads)), sizes)
+    texts = owner[heads].astype(np.uint64) << _HASH_BITS
+    placed = (owner.astype(np.uint64) << _HASH_BITS) | hashes
     log_w = _log_weights(hashes, counts, weights)
+    usual = np.log(np.float64(weights.max())).astype(np.float32)
+    other = np.flatnonzero(log_w != usual)
+    usual_ranks = draws.ranks(usual, slice(None))
     keys = np.zeros((len(heads), BANDS), np.uint64)
-    low = np.uint64(0xFFFF)
-    for k, multiplier in enumerate(multipliers):
-        z = hashes * multiplier
-        a, b, c = z >> np.uint64(48), (z >> np.uint64(32)) & low, (z >> np.uint64(16)) & low
-        shift = beta[c]
-        t = np.floor(log_w * inverse[a] + shift)
-        drawn = log_c[b] - r[a] * (t - shift + 1)
-        least = np.flatnonzero(drawn == np.minimum.reduceat(drawn, heads)[place])[::-1]
-        chosen = np.empty(len(heads), np.int64)
-        chosen[place[least]] = least
-        sample = mix(hashes[chosen] + t[chosen].astype(np.int64).astype(np.uint64) * multiplier)
-        keys[:, k // ROWS] = mix(keys[:, k // ROWS] + sample)
+    for k, multiplier in enumerate(draws.multipliers):
+        at = (hashes * multiplier) >> np.uint64(64 - _DRAW_BITS)
+        drawn = usual_ranks[at]
+        drawn[other] = draws.ranks(log_w[other], at[other])
+        drawn |= hashes
+        least = np.minimum.reduceat(drawn, heads) & ((np.uint64(1) << _HASH_BITS) - np.uint64(1))
+        chosen = np.searchsorted(placed, texts | least)
+        steps = draws.steps(log_w[chosen], at[chosen]).astype(np.int64).astype(np.uint64)
+        keys[:, k // ROWS] = mix(keys[:, k // ROWS] + mix(least + steps * multiplier))
     return owner[heads], keys
 
 
 def with_bands(docs: DataFrame, weights: Broadcast, name: str = "bands") -> DataFrame:
     """Add column `name`: the band keys of `text`; empty if it has fewer than five words."""
-    shared = docs.sparkSession.sparkContext.broadcast(_pools())
+    shared = docs.sparkSession.sparkContext.broadcast(Draws.seeded())
 
     def keys(column: pa.Array) -> pa.Array:
         sizes, out = [], []

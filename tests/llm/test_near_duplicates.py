@@ -60,7 +60,7 @@ def test_samples_agree_as_often_as_texts_are_similar():
     texts = [base, *[edited(base, 0.03, i) for i in range(200)]]
     weights = np.full(near_duplicates.FREQUENCY_BUCKETS, 3, np.float32)
     block = next(near_duplicates.blocks(pa.array(texts), 1 << 30))
-    _, keys = near_duplicates.band_keys(block, weights, near_duplicates._pools())
+    _, keys = near_duplicates.band_keys(block, weights, near_duplicates.Draws.seeded())
     real = near_duplicates.weighted_jaccard(pa.array([base] * 200), pa.array(texts[1:]), weights)
     agreed = (keys[1:] == keys[0]).mean()
     assert abs(agreed - (real**near_duplicates.ROWS).mean()) < 0.05
