@@ -27,7 +27,7 @@ FREQUENCY_BUCKETS = 1 << 16
 #: Shingles in up to this share of the documents weigh the same.  It lies far above what the other
 #: shingles of a bucket add, and above the share of most groups of copies, whose shingles should not weigh less for the group's size.
 RARE = 0.2
-BANDS, ROWS = 12, 4
+BANDS, ROWS = 16, 4
 _HASH_BITS = np.uint64(44)
 _DRAW_BITS = 16
 
