@@ -191,7 +191,7 @@ def incremental_dashboard(
     else:
         for files in batches:
             chosen = spark.createDataFrame([(f,) for f in files], "src_file string")
-            board.add_files(extract.join(F.broadcast(chosen), "src_file", "left_semi"))
+            board.add_files(extract.join(chosen, "src_file", "left_semi"))
     return board.stats(k)
 
 
