@@ -28,6 +28,10 @@ FREQUENCY_BUCKETS = 1 << 16
 #: shingles of a bucket add, and above the share of most groups of copies, whose shingles should not weigh less for the group's size.
 RARE = 0.2
 BANDS, ROWS = 16, 4
+#: Bits of an outline.
+OUTLINE = 2048
+#: Members of a key that are compared with all others in the first round, and how many times more in each later one.
+GROWTH = 16
 _HASH_BITS = np.uint64(44)
 _DRAW_BITS = 16
 
@@ -185,12 +189,67 @@ def _with_centres(seats: DataFrame) -> DataFrame:
     return apart.select(F.col("doc").alias("a"), F.col("c.doc").alias("b")).distinct()
 
 
-def _paired_keys(seats: DataFrame) -> DataFrame:
-    """New seats for the documents that share a key with another class: one per pair of such keys, and one per key."""
-    mixed = seats.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("key")
-    held = seats.join(mixed, "key").groupBy("doc", "class").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-    pairs = F.flatten(F.transform("keys", lambda x, i: F.transform(F.slice("keys", i + 1, F.size("keys")), lambda y: F.xxhash64(x, y))))
-    return held.select("doc", "class", F.explode(pairs).alias("key")).withColumn("rank", F.xxhash64("doc", "key"))
+def outlines(column: pa.Array, weights: np.ndarray) -> pa.StructArray:
+    """For each text the weight of all its shingles, and a set of bits with one for each of them."""
+    totals, bits = [np.zeros(0)], []
+    for block in blocks(column):
+        owner, hashes, counts = shingle_counts(block)
+        totals.append(np.bincount(owner, np.exp(_log_weights(hashes, counts, weights)), len(block)))
+        held = np.zeros((len(block), OUTLINE), bool)
+        held[owner, (hashes % np.uint64(OUTLINE)).astype(np.int64)] = True
+        bits += [row.tobytes() for row in np.packbits(held, axis=1)]
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(totals)), pa.array(bits, pa.binary())], ["total", "bits"])
+
+
+def greatest_similarity(left: pa.StructArray, right: pa.StructArray, weights: np.ndarray) -> np.ndarray:
+    """What the similarity of each pair of texts can't exceed, from their outlines.
+
+    A bit that only one outline has stands for a shingle that only one text has.
+    """
+    a, b = (np.frombuffer(b"".join(x.field("bits").to_pylist()), np.uint8).reshape(len(x), -1) for x in (left, right))
+    least = weights.reshape(-1, OUTLINE).min(axis=0)
+    heavy = np.packbits(least == weights.max())
+    apart = a ^ b
+    light = least.min() * np.bitwise_count(apart & ~heavy).sum(axis=1, dtype=np.int64)
+    apart = light + weights.max() * np.bitwise_count(apart & heavy).sum(axis=1, dtype=np.int64)
+    total = np.asarray(left.field("total")) + np.asarray(right.field("total"))
+    return (total - apart) / np.maximum(total + apart, 1e-9)
+
+
+def _remaining_links(seats: DataFrame, links: DataFrame, texts: DataFrame, weights: Broadcast, threshold: float) -> DataFrame:
+    """`links`, and those found by comparing all documents that share a key and are not yet in one class.
+
+    In each round some members of every key are compared with all others of it and then
+    leave it; the next round takes `GROWTH` times as many.  It ends when no key holds two
+    classes.  Outlines rule out most pairs before their texts are read.
+    """
+
+    def outlined(column: pa.Array) -> pa.Array:
+        return outlines(column, weights.value)
+
+    def possible(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(greatest_similarity(left, right, weights.value) >= threshold - 1e-4)
+
+    centres, known = GROWTH, None
+    while True:
+        seats = seats.join(components(links), F.col("doc") == F.col("node"), "left").select("doc", "key", F.coalesce("component", "doc").alias("class"))
+        mixed = seats.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+        chosen = F.pmod(F.xxhash64("doc", "key"), F.col("n")) < centres
+        seats = written(seats.join(mixed, "key").select("doc", "key", "class", chosen.alias("centre")), "mixed")
+        if seats.isEmpty():
+            return links
+        if known is None:
+            held = texts.join(seats.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
+            outline = F.arrow_udf(outlined, "struct<total:double,bits:binary>")("text")
+            known = written(held.select(F.col("doc_id").alias("doc"), outline.alias("outline")), "outlines")
+        members = seats.join(known, "doc")
+        others = members.where("centre").select("key", F.col("doc").alias("other"), F.col("class").alias("other_class"), F.col("outline").alias("other_outline"))
+        pairs = members.join(others, "key").where((F.col("class") != F.col("other_class")) & (~F.col("centre") | (F.col("doc") < F.col("other"))))
+        pairs = pairs.where(F.arrow_udf(possible, "boolean")("outline", "other_outline"))
+        pairs = pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
+        links = links.union(written(_similar(pairs, texts, weights, threshold), "similar"))
+        seats = seats.where("not centre").select("doc", "key")
+        centres *= GROWTH
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -201,11 +260,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     fewer than five words have copies only.  Rows that repeat a doc_id or have none are
     documents of their own; a class of rows without doc_id has a NULL class_id.
 
-    Documents that share a band are compared with one of them: the one with the most
-    company in all its bands, which is the least edited of a group.  Those that stay in
-    another class than their company are then grouped more finely, by each pair of
-    their bands, and compared again.  So the work grows with the documents, not with
-    the pairs of a large group.
+    Documents that share a band are first compared with one of them: the one with the
+    most company in all its bands, which is the least edited of a group.  Those that
+    stay in another class than their company are then compared with all of it, so
+    documents that share a band end in one class or have been compared.
     """
     docs, ids = unique_ids(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     lowered = docs.select("doc_id", F.lower("text").alias("text"), F.sha2("text", 256).alias("body"))
@@ -221,10 +279,7 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     texts = lowered.select("doc_id", "text")
     links = written(_similar(_with_centres(seats), texts, weights, threshold), "similar")
-    classes = components(links)
-    seats = seats.join(classes, F.col("doc") == F.col("node"), "left").withColumn("class", F.coalesce("component", "doc"))
-    links = links.union(written(_similar(_with_centres(_paired_keys(seats)), texts, weights, threshold), "similar"))
-    classes = components(links)
+    classes = components(_remaining_links(seats.select("doc", "key"), links, texts, weights, threshold))
 
     final = first.select("body", F.col("f.doc_id").alias("doc")).join(classes, F.col("doc") == F.col("node"), "left")
     found = signed.select("doc_id", "body").join(final.select("body", F.coalesce("component", "doc").alias("class_id")), "body")

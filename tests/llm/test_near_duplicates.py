@@ -55,6 +55,28 @@ def test_groups_and_odd_rows(spark, tmp_path):
     assert sum(r["kept"] for r in got.values()) == len({r["class_id"] for r in got.values()})
 
 
+def test_no_pair_is_lost_in_a_large_family(spark):
+    """Relatives of one text lie below the threshold; each has one closer copy, which must be found among all of them."""
+    base = words(8, 200)
+    relatives = [edited(base, 0.05, i) for i in range(1500)]
+    texts = relatives + [edited(t, 0.015, 5000 + i) for i, t in enumerate(relatives)] + [words(20_000 + i, 8) for i in range(14_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(docs).collect()}
+    sets = [grams(t) for t in texts[:3000]]
+    near = [i for i in range(1500) if len(sets[i] & sets[i + 1500]) >= 0.85 * len(sets[i] | sets[i + 1500])]
+    assert len(near) > 500
+    assert not [i for i in near if got[i] != got[i + 1500]]
+
+
+def test_outlines_never_rule_out_a_similar_pair():
+    base = words(6, 300)
+    left, right = pa.array([base] * 100), pa.array([edited(base, i / 400, i) for i in range(100)])
+    weights = np.random.default_rng(1).choice(np.array([0.7, 1.8], np.float32), near_duplicates.FREQUENCY_BUCKETS, p=[0.002, 0.998])
+    real = near_duplicates.weighted_jaccard(left, right, weights)
+    most = near_duplicates.greatest_similarity(*(near_duplicates.outlines(x, weights) for x in (left, right)), weights)
+    assert (most >= real - 1e-5).all() and (most - real).mean() < 0.1
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     base = words(5, 400)
     texts = [base, *[edited(base, 0.03, i) for i in range(200)]]
