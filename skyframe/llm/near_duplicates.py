@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm.components import components
@@ -27,7 +27,9 @@ FREQUENCY_BUCKETS = 1 << 16
 #: Shingles in up to this share of the documents weigh the same.  It lies far above what the other
 #: shingles of a bucket add, and above the share of most groups of copies, whose shingles should not weigh less for the group's size.
 RARE = 0.2
-BANDS, ROWS = 16, 4
+#: These find 99.98 % of the pairs at a weighted similarity of 0.756, which is what 0.8 of all shingles come to where a third
+#: of the documents are one group.
+BANDS, ROWS = 22, 4
 #: Bits of an outline.
 OUTLINE = 2048
 #: Members of a key that are compared with all others in the first round, and how many times more in each later one.
@@ -146,7 +148,11 @@ def with_bands(docs: DataFrame, weights: Broadcast, name: str = "bands") -> Data
 
 
 def weighted_jaccard(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Similarity of each pair of texts over their TF-IDF shingles; 0 if neither has one."""
+    """Similarity of each pair of texts over their shingles; 0 if neither has one.
+
+    The greater one of two: with TF-IDF weights, and with equal weights, so that a pair
+    is as similar in a large group, whose common shingles weigh less, as in a small one.
+    """
     out = []
     for block in blocks(left):
         other = next(blocks(right.slice(block.first, len(block)), 1 << 62))
@@ -154,13 +160,16 @@ def weighted_jaccard(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np
         for side in (block, other):
             owner, hashes, counts = shingle_counts(side)
             w = np.exp(_log_weights(hashes, counts, weights)).astype(np.float64)
-            sides.append(((owner.astype(np.uint64) << _HASH_BITS) | hashes, owner, w))
-        (a, owner, wa), (b, owner_b, wb) = sides
+            sides.append(((owner.astype(np.uint64) << _HASH_BITS) | hashes, owner, (w, counts)))
+        (a, owner, of_a), (b, owner_b, of_b) = sides
         _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
         n = len(block)
-        both = np.bincount(owner[i], np.minimum(wa[i], wb[j]), n)
-        either = np.bincount(owner, wa, n) + np.bincount(owner_b, wb, n) - both
-        out.append(both / np.maximum(either, 1e-9))
+        found = np.zeros(n)
+        for wa, wb in zip(of_a, of_b, strict=True):
+            both = np.bincount(owner[i], np.minimum(wa[i], wb[j]), n)
+            either = np.bincount(owner, wa, n) + np.bincount(owner_b, wb, n) - both
+            found = np.maximum(found, both / np.maximum(either, 1e-9))
+        out.append(found)
     return np.concatenate(out) if out else np.zeros(0)
 
 
@@ -190,30 +199,32 @@ def _with_centres(seats: DataFrame) -> DataFrame:
 
 
 def outlines(column: pa.Array, weights: np.ndarray) -> pa.StructArray:
-    """For each text the weight of all its shingles, and a set of bits with one for each of them."""
-    totals, bits = [np.zeros(0)], []
+    """For each text the number of its shingles, and a set of bits with one for each of them.
+
+    Bits that may stand for a shingle of less than full weight stay empty.
+    """
+    full = weights.reshape(-1, OUTLINE).min(axis=0) == weights.max()
+    numbers, bits = [np.zeros(0)], [np.zeros(0, np.int64)]
     for block in blocks(column):
         owner, hashes, counts = shingle_counts(block)
-        totals.append(np.bincount(owner, np.exp(_log_weights(hashes, counts, weights)), len(block)))
+        numbers.append(np.bincount(owner, counts, len(block)))
         held = np.zeros((len(block), OUTLINE), bool)
         held[owner, (hashes % np.uint64(OUTLINE)).astype(np.int64)] = True
-        bits += [row.tobytes() for row in np.packbits(held, axis=1)]
-    return pa.StructArray.from_arrays([pa.array(np.concatenate(totals)), pa.array(bits, pa.binary())], ["total", "bits"])
+        bits.append(np.packbits(held & full, axis=1).view(np.int64).ravel())
+    offsets = np.arange(len(column) + 1, dtype=np.int32) * (OUTLINE // 64)
+    sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(bits)))
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(numbers)), sets], ["number", "bits"])
 
 
-def greatest_similarity(left: pa.StructArray, right: pa.StructArray, weights: np.ndarray) -> np.ndarray:
-    """What the similarity of each pair of texts can't exceed, from their outlines.
+def greatest_similarity(left: Column, right: Column) -> Column:
+    """What the similarity of two texts can't exceed, from their outlines.
 
-    A bit that only one outline has stands for a shingle that only one text has.
+    A bit that only one outline has stands for a shingle of full weight that only one text has.
     """
-    a, b = (np.frombuffer(b"".join(x.field("bits").to_pylist()), np.uint8).reshape(len(x), -1) for x in (left, right))
-    least = weights.reshape(-1, OUTLINE).min(axis=0)
-    heavy = np.packbits(least == weights.max())
-    apart = a ^ b
-    light = least.min() * np.bitwise_count(apart & ~heavy).sum(axis=1, dtype=np.int64)
-    apart = light + weights.max() * np.bitwise_count(apart & heavy).sum(axis=1, dtype=np.int64)
-    total = np.asarray(left.field("total")) + np.asarray(right.field("total"))
-    return (total - apart) / np.maximum(total + apart, 1e-9)
+    differing = F.zip_with(left["bits"], right["bits"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+    number = left["number"] + right["number"]
+    return (number - apart) / (number + apart)
 
 
 def _remaining_links(seats: DataFrame, links: DataFrame, texts: DataFrame, weights: Broadcast, threshold: float) -> DataFrame:
@@ -227,9 +238,6 @@ def _remaining_links(seats: DataFrame, links: DataFrame, texts: DataFrame, weigh
     def outlined(column: pa.Array) -> pa.Array:
         return outlines(column, weights.value)
 
-    def possible(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(greatest_similarity(left, right, weights.value) >= threshold - 1e-4)
-
     centres, known = GROWTH, None
     while True:
         seats = seats.join(components(links), F.col("doc") == F.col("node"), "left").select("doc", "key", F.coalesce("component", "doc").alias("class"))
@@ -240,12 +248,12 @@ def _remaining_links(seats: DataFrame, links: DataFrame, texts: DataFrame, weigh
             return links
         if known is None:
             held = texts.join(seats.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
-            outline = F.arrow_udf(outlined, "struct<total:double,bits:binary>")("text")
+            outline = F.arrow_udf(outlined, "struct<number:double,bits:array<long>>")("text")
             known = written(held.select(F.col("doc_id").alias("doc"), outline.alias("outline")), "outlines")
         members = seats.join(known, "doc")
         others = members.where("centre").select("key", F.col("doc").alias("other"), F.col("class").alias("other_class"), F.col("outline").alias("other_outline"))
         pairs = members.join(others, "key").where((F.col("class") != F.col("other_class")) & (~F.col("centre") | (F.col("doc") < F.col("other"))))
-        pairs = pairs.where(F.arrow_udf(possible, "boolean")("outline", "other_outline"))
+        pairs = pairs.where(greatest_similarity(F.col("outline"), F.col("other_outline")) >= threshold - 1e-4)
         pairs = pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
         links = links.union(written(_similar(pairs, texts, weights, threshold), "similar"))
         seats = seats.where("not centre").select("doc", "key")

@@ -68,12 +68,25 @@ def test_no_pair_is_lost_in_a_large_family(spark):
     assert not [i for i in near if got[i] != got[i + 1500]]
 
 
-def test_outlines_never_rule_out_a_similar_pair():
+def test_pairs_are_as_similar_in_a_large_group(spark):
+    """Every text has 16 shingles in common with the others and two of its own: 0.8 of all, whatever part of the corpus they are."""
+    base = words(9, 22).split()
+    texts = [" ".join([*base[:20], f"own{i}", f"last{i}"]) for i in range(300)]
+    for others in (600, 3000):
+        docs = enumerate(texts + [words(30_000 + i, 8) for i in range(others)])
+        classes = near_duplicates.duplicate_classes(spark.createDataFrame(list(docs), "doc_id long, text string"))
+        assert classes.where("doc_id < 300").select("class_id").distinct().count() == 1
+
+
+def test_outlines_never_rule_out_a_similar_pair(spark):
     base = words(6, 300)
     left, right = pa.array([base] * 100), pa.array([edited(base, i / 400, i) for i in range(100)])
     weights = np.random.default_rng(1).choice(np.array([0.7, 1.8], np.float32), near_duplicates.FREQUENCY_BUCKETS, p=[0.002, 0.998])
     real = near_duplicates.weighted_jaccard(left, right, weights)
-    most = near_duplicates.greatest_similarity(*(near_duplicates.outlines(x, weights) for x in (left, right)), weights)
+    pairs = zip(*(near_duplicates.outlines(x, weights).to_pylist() for x in (left, right)), strict=True)
+    kind = "struct<number:double,bits:array<long>>"
+    table = spark.createDataFrame(list(pairs), f"a {kind}, b {kind}").coalesce(1)
+    most = np.array([r[0] for r in table.select(near_duplicates.greatest_similarity(table["a"], table["b"])).collect()])
     assert (most >= real - 1e-5).all() and (most - real).mean() < 0.1
 
 
