@@ -61,22 +61,38 @@ def text_counts(column: pa.Array) -> pa.Array:
 
 
 def normalised_lines(text: Column) -> Column:
-    """Lines with a word: lower case, digits as 0, single spaces."""
+    """Every line in lower case, with digits as 0 and single spaces; lines without a word are empty."""
     folded = F.regexp_replace(F.regexp_replace(F.lower(text), r"[0-9]+", "0"), r"[\x20\x09\x0B-\x0D]+", " ")
-    return F.filter(F.transform(F.split(folded, "\n"), F.trim), lambda line: line != "")
+    return F.transform(F.split(folded, "\n"), F.trim)
+
+
+def without_lines(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """Each text without its lines at the given places, and the number of words in those."""
+    left, words = [], []
+    for text, dropped in zip(texts.to_pylist(), places.to_pylist(), strict=True):
+        gone = 0
+        if dropped:
+            lines = text.split("\n")
+            for k in dropped:
+                gone += len(lines[k].encode().split())
+                lines[k] = None
+            text = "\n".join(line for line in lines if line is not None)
+        left.append(text)
+        words.append(gone)
+    return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(words, pa.int64())], ["text", "words"])
 
 
 def without_common_lines(docs: DataFrame, host: str, share: float = 0.02, least: int = 10) -> DataFrame:
-    """Per document (doc_id, words, words_left): words in lines, and those in lines that are not common on its host.
+    """Add `text_left`, the text without the lines that are common on its host, the others as they were, and `words_gone`.
 
     A line is common if at least `least` documents of the host and over `share` of them
-    have it.  Copies of one text count as one document here, as they are a matter for
-    deduplication.  NULL hosts form one host.
+    have it; case, digits and the width of spaces don't count.  Copies of one text count
+    as one document here, as they are a matter for deduplication.  NULL hosts form one
+    host.  doc_id must be unique.
     """
-    text, lines = F.coalesce("text", F.lit("")), F.col("lines")
-    line = F.struct(F.xxhash64("line").alias("line"), F.regexp_count("line", F.lit("[^ ]+")).alias("words"))
-    hosted = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(text).alias("body"), normalised_lines(text).alias("lines"))
-    rows = written(hosted.select("doc_id", "host", "body", F.explode(lines).alias("line")).select("doc_id", "host", "body", line.alias("l")).select("doc_id", "host", "body", "l.*"), "lines")
+    text = F.coalesce("text", F.lit(""))
+    hosted = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(text).alias("body"), F.posexplode(normalised_lines(text)).alias("place", "line"))
+    rows = written(hosted.where("line <> ''").withColumn("line", F.xxhash64("line")), "lines")
     first = rows.groupBy("host", "body").agg(F.min("doc_id").alias("doc_id"))
     sizes = first.groupBy("host").agg(F.count("*").alias("documents"))
     common = (
@@ -84,24 +100,23 @@ def without_common_lines(docs: DataFrame, host: str, share: float = 0.02, least:
         .where(F.col("n") >= least)
         .join(sizes, "host")
         .where(F.col("n") > share * F.col("documents"))
-        .select("host", "line", F.lit(True).alias("common"))
+        .select("host", "line")
     )
-    left = F.when(F.col("common").isNull(), F.col("words")).otherwise(0)
-    return rows.join(common, ["host", "line"], "left").groupBy("doc_id").agg(F.sum("words").alias("words"), F.sum(left).alias("words_left"))
+    places = rows.join(common, ["host", "line"]).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    left = F.arrow_udf(without_lines, "struct<text:string,words:bigint>")("text", "places")
+    return docs.join(places, "doc_id", "left").withColumn("_left", left).select(*docs.columns, F.col("_left.text").alias("text_left"), F.col("_left.words").alias("words_gone"))
 
 
 def document_rules(spark: SparkSession, data_dir: str, least_left: float = 0.5) -> DataFrame:
-    """Counts and verdicts for every document; one that loses over half of its words with common lines is not kept.
+    """Counts, verdict and text without common lines for every document; one that loses over half of its words with them is not kept.
 
     Rows that repeat a doc_id or have none are judged each by itself.
     """
     documents, ids = unique_ids(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source"))
     count = F.arrow_udf(text_counts, "struct<" + ",".join(f"{x}:bigint" for x in _FIELDS) + ">")
-    counted = documents.select("doc_id", count(F.coalesce("text", F.lit(""))).alias("c")).select("doc_id", "c.*")
-    lines = without_common_lines(documents, "source")
+    counted = without_common_lines(documents, "source").withColumn("c", count(F.coalesce("text", F.lit("")))).select("doc_id", "c.*", "text_left", "words_gone")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    depleted = F.coalesce(F.col("words_left") < least_left * F.col("words"), F.lit(False))
-    verdicts = counted.join(lines, "doc_id", "left").select(
-        "doc_id", *_FIELDS, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), F.coalesce("words_left", F.lit(0)).alias("n_words_left")
-    )
+    words_left = F.col("n_words") - F.col("words_gone")
+    depleted = words_left < least_left * F.col("n_words")
+    verdicts = counted.select("doc_id", *_FIELDS, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), words_left.alias("n_words_left"), "text_left")
     return given_ids(verdicts, ids, "doc_id")

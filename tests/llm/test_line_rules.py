@@ -48,5 +48,13 @@ def test_common_lines_deplete_documents(spark, tmp_path):
     assert got[20]["n_words_left"] == 40
 
 
+def test_texts_lose_their_common_lines_only(spark, tmp_path):
+    own = [f"{words(300 + i, 30)}\n\n  {words(400 + i, 9)}" for i in range(20)]
+    texts = [f"Page {i}  of 20\n{text}\nAll rights reserved" for i, text in enumerate(own)] + ODD_TEXTS
+    got = by_id(line_rules.document_rules(spark, save(spark, tmp_path, texts, sources=["h"] * len(texts))))
+    assert [got[i]["text_left"] for i in range(len(texts))] == own + ODD_TEXTS
+    assert all(got[i]["n_words_left"] == 39 and got[i]["n_words"] == 46 for i in range(20))
+
+
 def test_empty_table(spark, tmp_path):
     assert line_rules.document_rules(spark, save(spark, tmp_path, [])).count() == 0
