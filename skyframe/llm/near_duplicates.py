@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +41,20 @@ _DRAW_BITS = 16
 
 
 def shingle_counts(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, 44-bit hash and number of each distinct shingle of each text, sorted by owner and hash."""
+    """Owner, 44-bit hash and number of each distinct shingle of each text, sorted by owner and hash.
+
+    A text of fewer than five words has all of them as its only shingle.
+    """
     words = split(block, PUNCTUATION)
     hashes, at = shingles(words, SHINGLE)
-    keys = np.sort((words.owners()[at].astype(np.uint64) << _HASH_BITS) | (hashes >> (np.uint64(64) - _HASH_BITS)))
+    owners = words.owners()[at]
+    for size in range(1, SHINGLE):
+        short = np.flatnonzero(words.counts == size)
+        if len(short):
+            runs, first = shingles(words, size)
+            hashes = np.append(hashes, runs[np.searchsorted(first, words.first[short])])
+            owners = np.append(owners, short)
+    keys = np.sort((owners.astype(np.uint64) << _HASH_BITS) | (hashes >> (np.uint64(64) - _HASH_BITS)))
     first = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
     counts = np.diff(np.append(first, len(keys)))
     keys = keys[first]
@@ -130,7 +142,7 @@ def band_keys(block: Block, weights: np.ndarray, draws: Draws) -> tuple[np.ndarr
 
 
 def with_bands(docs: DataFrame, weights: Broadcast, name: str = "bands") -> DataFrame:
-    """Add column `name`: the band keys of `text`; empty if it has fewer than five words."""
+    """Add column `name`: the band keys of `text`; empty if it has no word."""
     shared = docs.sparkSession.sparkContext.broadcast(Draws.seeded())
 
     def keys(column: pa.Array) -> pa.Array:
@@ -221,14 +233,14 @@ def greatest_similarity(left: Column, right: Column) -> Column:
 
     A bit that only one outline has stands for a shingle of full weight that only one text has.
     """
-    differing = F.zip_with(left["bits"], right["bits"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
+    differing = [F.bit_count(F.get(left["bits"], F.lit(k)).bitwiseXOR(F.get(right["bits"], F.lit(k)))) for k in range(OUTLINE // 64)]
+    apart = reduce(add, differing)
     number = left["number"] + right["number"]
     return (number - apart) / (number + apart)
 
 
-def _remaining_links(seats: DataFrame, links: DataFrame, texts: DataFrame, weights: Broadcast, threshold: float) -> DataFrame:
-    """`links`, and those found by comparing all documents that share a key and are not yet in one class.
+def _all_classes(seats: DataFrame, links: DataFrame, texts: DataFrame, weights: Broadcast, threshold: float) -> DataFrame:
+    """Components of `links` and of those found by comparing all documents that share a key and are not yet in one class.
 
     In each round some members of every key are compared with all others of it and then
     leave it; the next round takes `GROWTH` times as many.  It ends when no key holds two
@@ -238,14 +250,14 @@ def _remaining_links(seats: DataFrame, links: DataFrame, texts: DataFrame, weigh
     def outlined(column: pa.Array) -> pa.Array:
         return outlines(column, weights.value)
 
-    centres, known = GROWTH, None
+    classes, centres, known = components(links), GROWTH, None
     while True:
-        seats = seats.join(components(links), F.col("doc") == F.col("node"), "left").select("doc", "key", F.coalesce("component", "doc").alias("class"))
+        seats = seats.join(classes, F.col("doc") == F.col("node"), "left").select("doc", "key", F.coalesce("component", "doc").alias("class"))
         mixed = seats.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
         chosen = F.pmod(F.xxhash64("doc", "key"), F.col("n")) < centres
         seats = written(seats.join(mixed, "key").select("doc", "key", "class", chosen.alias("centre")), "mixed")
         if seats.isEmpty():
-            return links
+            return classes
         if known is None:
             held = texts.join(seats.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
             outline = F.arrow_udf(outlined, "struct<number:double,bits:array<long>>")("text")
@@ -255,7 +267,9 @@ def _remaining_links(seats: DataFrame, links: DataFrame, texts: DataFrame, weigh
         pairs = members.join(others, "key").where((F.col("class") != F.col("other_class")) & (~F.col("centre") | (F.col("doc") < F.col("other"))))
         pairs = pairs.where(greatest_similarity(F.col("outline"), F.col("other_outline")) >= threshold - 1e-4)
         pairs = pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
-        links = links.union(written(_similar(pairs, texts, weights, threshold), "similar"))
+        found = written(_similar(pairs, texts, weights, threshold), "similar")
+        if not found.isEmpty():
+            classes = components(found.union(classes))
         seats = seats.where("not centre").select("doc", "key")
         centres *= GROWTH
 
@@ -264,9 +278,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of every document (doc_id, text): doc_id, class_id, the least doc_id of its class.
 
     Classes join documents through chains of pairs at or above the threshold.  Copies
-    of a text share a class and are compared once.  NULL counts as empty; texts of
-    fewer than five words have copies only.  Rows that repeat a doc_id or have none are
-    documents of their own; a class of rows without doc_id has a NULL class_id.
+    of a text share a class and are compared once.  NULL counts as empty; texts without
+    words have copies only, and those of fewer than five words are alike if all words are.
+    Rows that repeat a doc_id or have none are documents of their own; a class of rows
+    without doc_id has a NULL class_id.
 
     Documents that share a band are first compared with one of them: the one with the
     most company in all its bands, which is the least edited of a group.  Those that
@@ -282,12 +297,12 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = members.select("doc", F.xxhash64("band", "hash").alias("key"))
     crowds = members.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
     seats = written(members.join(crowds, "key"), "seats")
-    company = seats.groupBy("doc").agg(F.sum("crowd").alias("rank"))
-    seats = seats.select("doc", "key", F.col("doc").alias("class")).join(company, "doc")
+    company = written(seats.groupBy("doc").agg(F.sum("crowd").alias("rank")), "company")
+    texts = written(lowered.select("doc_id", "text").join(company.select(F.col("doc").alias("doc_id")), "doc_id"), "candidates")
 
-    texts = lowered.select("doc_id", "text")
-    links = written(_similar(_with_centres(seats), texts, weights, threshold), "similar")
-    classes = components(_remaining_links(seats.select("doc", "key"), links, texts, weights, threshold))
+    ranked = seats.select("doc", "key", F.col("doc").alias("class")).join(company, "doc")
+    links = _similar(_with_centres(ranked), texts, weights, threshold)
+    classes = _all_classes(seats.select("doc", "key"), links, texts, weights, threshold)
 
     final = first.select("body", F.col("f.doc_id").alias("doc")).join(classes, F.col("doc") == F.col("node"), "left")
     found = signed.select("doc_id", "body").join(final.select("body", F.coalesce("component", "doc").alias("class_id")), "body")

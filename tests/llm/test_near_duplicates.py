@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from skyframe.llm import components, near_duplicates
 from tests.llm.tables import ODD_TEXTS, by_id, save, words
@@ -31,8 +32,8 @@ def test_classes_match_all_pairs(spark, sf001):
             holders[g].append(i)
     common = Counter((a, b) for h in holders.values() for a in h for b in h if a < b)
     near = {(a, b): n / len(sets[a] | sets[b]) for (a, b), n in common.items()}
-    missed = [p for p, s in near.items() if s >= 0.85 and got[p[0]]["class_id"] != got[p[1]]["class_id"]]
-    assert not missed and sum(s >= 0.85 for s in near.values()) > 20
+    missed = [p for p, s in near.items() if s >= 0.8 and got[p[0]]["class_id"] != got[p[1]]["class_id"]]
+    assert not missed and sum(s >= 0.8 for s in near.values()) > 20
     likest = defaultdict(float)
     for (a, b), s in near.items():
         likest[a], likest[b] = max(likest[a], s), max(likest[b], s)
@@ -101,7 +102,15 @@ def test_samples_agree_as_often_as_texts_are_similar():
     assert abs(agreed - (real**near_duplicates.ROWS).mean()) < 0.05
 
 
-def test_components_of_chains(spark):
+def test_short_texts_are_alike_if_all_words_are(spark):
+    texts = ["Red", "red!", "red red", "One two", "one, TWO", "two one", "a b c d", "A b (c) d", "a b c", "a b c d e", "a b c d e.", "?", "!", None, ""]
+    got = near_duplicates.duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["class_id"] for r in got.orderBy("doc_id").collect()] == [0, 0, 2, 3, 3, 5, 6, 6, 8, 9, 9, 11, 12, 13, 13]
+
+
+@pytest.mark.parametrize("one_task", [components.ONE_TASK, 0])
+def test_components_of_chains(spark, monkeypatch, one_task):
+    monkeypatch.setattr(components, "ONE_TASK", one_task)
     links = [(i, i + 1) for i in range(40)] + [(100, 200), (300, 200), (7, 7)]
     got = components.components(spark.createDataFrame(links, "a long, b long"))
     found = {r["node"]: r["component"] for r in got.collect()}
