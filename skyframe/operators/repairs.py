@@ -88,6 +88,42 @@ def recover_aircraft_details(df: DataFrame, details: Sequence[str] = AIRCRAFT_DE
     return filled.select(*[F.when(is_known(c), F.col(c)).otherwise(found[c]).alias(c) if c in found else F.col(c) for c in df.columns])
 
 
+def date_orders(extract: DataFrame) -> DataFrame:
+    """Per source file, whether its slashed dates put the day or the month first: src_file, day_first, month_first, either, date_order.
+
+    A date such as 25/03/2024 settles it, 04/03/2024 doesn't.  date_order is a format for
+    ``repair_dates``, 'mixed' if a file has dates of both kinds, 'open' if none settles it,
+    and NULL without slashed dates.  Texts that are no date in either order don't count.
+    """
+    day, month = (date_from_formats("dof", [f])["format"] == f for f in ("DD/MM/YYYY", "MM/DD/YYYY"))
+    day, month = F.coalesce(day, F.lit(False)), F.coalesce(month, F.lit(False))
+    counts = extract.groupBy("src_file").agg(
+        F.count_if(day & ~month).alias("day_first"), F.count_if(month & ~day).alias("month_first"), F.count_if(day & month).alias("either")
+    )
+    order = (
+        F.when((F.col("day_first") > 0) & (F.col("month_first") > 0), "mixed")
+        .when(F.col("day_first") > 0, "DD/MM/YYYY")
+        .when(F.col("month_first") > 0, "MM/DD/YYYY")
+        .when(F.col("either") > 0, "open")
+    )
+    return counts.withColumn("date_order", order)
+
+
+DATE_ORDERS_SQL = """
+WITH slashed AS (
+    SELECT src_file, CASE WHEN regexp_full_match(trim(dof, ' '), '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN trim(dof, ' ') END AS d FROM flight_extract
+),
+tried AS (SELECT src_file, try_strptime(d, '%d/%m/%Y') IS NOT NULL AS df, try_strptime(d, '%m/%d/%Y') IS NOT NULL AS mf FROM slashed),
+counted AS (
+    SELECT src_file, count(*) FILTER (df AND NOT mf) AS day_first, count(*) FILTER (mf AND NOT df) AS month_first, count(*) FILTER (df AND mf) AS either
+    FROM tried GROUP BY 1
+)
+SELECT *, CASE WHEN day_first > 0 AND month_first > 0 THEN 'mixed' WHEN day_first > 0 THEN 'DD/MM/YYYY' WHEN month_first > 0 THEN 'MM/DD/YYYY'
+               WHEN either > 0 THEN 'open' END AS date_order
+FROM counted
+"""
+
+
 def repair_dates(extract: DataFrame, formats: Sequence[str] = ("DD/MM/YYYY",)) -> DataFrame:
     """``dof`` as a date, with its text as ``dof_raw`` and the format that gave it as ``dof_format``."""
     parsed = extract.withColumns({"dof_raw": F.col("dof"), "__found": date_from_formats("dof", formats)})

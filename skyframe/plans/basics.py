@@ -15,6 +15,7 @@ from skyframe.functions.dates import parse_date_text
 from skyframe.operators import calendar, counts, quality
 from skyframe.plans import dashboard
 from skyframe.plans.jobs import flight_extract, flight_list
+from skyframe.sources.footers import footer_counts
 from skyframe.sources.tables import normalize_id_column as normalize, read_folder, read_table, table_path
 
 # Departure airport used by the single-airport count and filter.
@@ -109,7 +110,7 @@ def flights_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destination counts computed per source file, then merged key by key."""
     extract = flight_extract(spark, data_dir, columns=["ades_p", "src_file"])
-    per_file = counts.count_by(extract, ["src_file", "ades_p"], drop_nulls=True).drop("src_file")
+    per_file = counts.count_by(extract.where("ades_p is not null"), ["src_file", "ades_p"]).drop("src_file")
     return counts.merge_counts([per_file], "ades_p")
 
 
@@ -117,6 +118,12 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.null_counts(flight_list(spark, data_dir)).select("total_rows", "column_name", "null_count")
 
 
+def footer_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts from the files' footers, without reading the data."""
+    counted, _plan = footer_counts(spark, table_path(data_dir, "flight_list"))
+    return counted.select("total_rows", "column_name", "null_count")
+
+
 def null_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_counts(spark, data_dir).withColumn(
         "null_pct", F.try_divide(F.col("null_count"), F.col("total_rows")) * 100
@@ -213,6 +220,7 @@ BASICS_SQL = {
     "flights_per_month": "SELECT CAST(month(dof) AS INT) AS month, count(*) AS flights FROM flight_list WHERE dof IS NOT NULL GROUP BY 1",
     "merge_partial_counts": "SELECT ades_p, count(*) AS flights FROM flight_extract WHERE ades_p IS NOT NULL GROUP BY 1",
     "null_counts": _NULLS + "SELECT * FROM nc",
+    "footer_null_counts": _NULLS + "SELECT * FROM nc",
     "null_percent": _NULLS + "SELECT *, null_count / nullif(total_rows, 0) * 100 AS null_pct FROM nc",
     "top10_departures": "SELECT adep_p, count(*) AS flights FROM flight_list GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 10",
     "top10_typecodes": "SELECT typecode, count(*) AS flights FROM flight_list GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 10",

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyframe.operators import airports, calendar, fleet, flight_times, graph, models, quality, repairs, sequences, sketches, traffic
-from skyframe.plans import dashboard, stores
+from skyframe.operators import activity, airports, calendar, fleet, flight_times, graph, models, quality, repairs, sequences, sketches, traffic
+from skyframe.plans import daily_summary, dashboard, lookups, stores
 from skyframe.plans.batch_report import run_batch_job
 from skyframe.plans.quality_report import quality_report
 from skyframe.plans.workflow import table_to_dashboard
@@ -55,6 +55,14 @@ def partitioned_flight_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.partitioned_store(spark, flight_list(spark, data_dir), fresh_dir(spark, "by-month"))
 
 
+def flight_lookup_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.lookups(spark, flight_list(spark, data_dir), fresh_dir(spark, "lookups"))
+
+
+def daily_summary_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_summary.store_and_report(spark, flight_list(spark, data_dir), fresh_dir(spark, "daily"))
+
+
 def dedup_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.dedup_and_save(spark, flight_list(spark, data_dir), fresh_dir(spark, "dedup"))
 
@@ -127,6 +135,10 @@ def repair_extract_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.repair_dates(read_folder(spark, table_path(data_dir, "flight_extract"), id_column=None))
 
 
+def extract_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.date_orders(read_folder(spark, table_path(data_dir, "flight_extract"), columns=["src_file", "dof"]))
+
+
 # Quality ---------------------------------------------------------------------------
 
 
@@ -247,6 +259,10 @@ def aircraft_utilization_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.aircraft_utilization_daily(flight_list(spark, data_dir))
 
 
+def aircraft_activity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.activity_periods(flight_list(spark, data_dir))
+
+
 def registration_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.registration_changes(flight_list(spark, data_dir))
 

@@ -147,11 +147,30 @@ def read_folder(
     return df
 
 
+def _input_roots(df: DataFrame) -> list[str]:
+    """The paths that ``df`` was read from, as they were given to the reader; the files under them are not listed."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    roots: list[str] = []
+    for k in range(leaves.size()):
+        kind = leaves.apply(k).getClass().getSimpleName()
+        if kind.startswith("DataSourceV2"):
+            return [unquote(f) for f in df.inputFiles()]
+        if kind == "LogicalRelation" and leaves.apply(k).relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots += leaves.apply(k).relation().location().rootPaths().mkString("\n").split("\n")
+    return roots
+
+
 def _overlaps(df: DataFrame, out_uri: str) -> bool:
-    """Whether an input file of ``df`` lies at or under ``out_uri``, both in their filesystem's full form."""
-    spark = df.sparkSession
-    out = fs.qualified(spark, out_uri)
-    return any(f == out or f.startswith(out + "/") for f in (fs.qualified(spark, unquote(i)) for i in df.inputFiles()))
+    """Whether writing to ``out_uri`` would replace files that ``df`` reads.
+
+    That is so if an input path lies at or under it, or if it is an existing folder
+    inside an input path.
+    """
+    out = fs.qualified(df.sparkSession, out_uri)
+    roots = [r.rstrip("/") for r in _input_roots(df)]
+    if any(r == out or r.startswith(out + "/") for r in roots):
+        return True
+    return any(out.startswith(r + "/") for r in roots) and fs.exists(df.sparkSession, out_uri)
 
 
 def write_table(
@@ -160,15 +179,16 @@ def write_table(
     mode: str = "overwrite",
     partition_by: Iterable[str] | None = None,
     max_records_per_file: int | None = None,
+    options: Mapping[str, object] | None = None,
 ) -> str:
-    """Write ``df`` as Parquet to ``uri`` and return ``uri``.
+    """Write ``df`` as Parquet to ``uri`` and return ``uri``.  ``options`` are Parquet writer options.
 
     ``mode='overwrite'`` replaces earlier output; an output folder that holds the
     input's own files is refused.  ``max_records_per_file`` bounds file size.
     """
     if mode == "overwrite" and _overlaps(df, uri):
         raise ValueError(f"refusing to overwrite {uri}: it holds the input of this write")
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).options(**{k: str(v) for k, v in (options or {}).items()})
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     if partition_by:
