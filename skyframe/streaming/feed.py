@@ -70,6 +70,11 @@ def _run(query_writer, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The stream's name in its checkpoint, which survives restarts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 def validate_messages(feed: DataFrame) -> DataFrame:
     """The feed with ``reason``: NULL for a valid message, else the first failing rule.
 
@@ -149,7 +154,8 @@ def late_message_report_stream(spark: SparkSession, feed_path: str, state_uri: s
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """received_date, messages, late, late_pct over distinct upserts with a landing time.
 
-    Each batch writes its partial counts per receiving day; the report adds them up.
+    Each batch writes its partial counts per receiving day; the report adds them up.  A
+    stream with a new checkpoint adds to the counts of those before it.
     """
     log = BatchLog(spark, state_uri)
     late = F.col("received_at") > F.col("last_seen") + F.expr("INTERVAL 24 HOURS")
@@ -158,8 +164,11 @@ def late_message_report_stream(spark: SparkSession, feed_path: str, state_uri: s
         counts = batch.groupBy(F.to_date("received_at").alias("received_date")).agg(
             F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late")
         )
-        log.write("partials", batch_id, counts)
-        log.commit(batch_id)
+        source = f"{_stream_id(spark, checkpoint)}_{batch_id}_"
+        if not log.has(source):
+            number = max([-1, *log.committed()]) + 1
+            log.write("partials", number, counts)
+            log.commit(number, source)
 
     stream = (
         feed_stream(spark, feed_path, max_files_per_trigger)
@@ -282,9 +291,7 @@ class FlightState:
         stream = feed_stream(self.spark, feed_path, max_files_per_trigger)
 
         def per_batch(batch: DataFrame, batch_id: int) -> None:
-            # The checkpoint's metadata names the stream; the name survives restarts.
-            stream_id = json.loads(self.spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
-            self.apply_batch(batch, batch_id, stream_id)
+            self.apply_batch(batch, batch_id, _stream_id(self.spark, checkpoint))
 
         _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
 

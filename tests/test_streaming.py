@@ -107,3 +107,17 @@ def test_compaction_keeps_results_and_later_batches_apply(spark, sf0001, landing
     con = duck(sf0001)
     assert_same(state.current_flights(), con, feed.FEED_UPSERT_FLIGHTS_SQL)
     assert_same(feed.dashboard_counts(state.changes()), con, feed.STREAM_DASHBOARD_COUNTS_SQL)
+
+
+def test_late_message_report_goes_on_under_a_new_checkpoint(spark, sf0001, landing, tmp_path):
+    _, folder, paths = landing
+    _stage(paths, folder, 2)
+    feed.late_message_report_stream(spark, str(folder), str(tmp_path / "state"), str(tmp_path / "first"))
+    rest = tmp_path / "rest"
+    rest.mkdir()
+    _stage(paths[2:], rest, 2)
+    report = feed.late_message_report_stream(spark, str(rest), str(tmp_path / "state"), str(tmp_path / "second"))
+    both = duck(sf0001).execute(f"SELECT sum(messages), sum(late) FROM ({feed.STREAM_LATE_MESSAGE_REPORT_SQL})").fetchone()
+    got = report.agg(F.sum("messages"), F.sum("late")).first()
+    # A message that was delivered again after the switch counts for each stream.
+    assert both[0] <= got[0] <= 1.02 * both[0] and both[1] <= got[1] <= 1.1 * both[1] + 1
