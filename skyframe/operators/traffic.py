@@ -11,7 +11,7 @@ from skyframe.functions.cleaning import is_known
 from skyframe.functions.codes import ICAO24_LOWER, full_match
 from skyframe.functions.durations import minutes_between
 from skyframe.operators.repairs import ascii_lower
-from skyframe.operators.sequences import LEG_ORDER, running_counts, time_bucket, with_neighbour
+from skyframe.operators.sequences import LEG_ORDER, one_aircraft, running_counts, time_bucket, with_neighbour
 from skyframe.session import shared_root
 
 
@@ -76,23 +76,33 @@ def join_fragments(df: DataFrame, max_gap_minutes: float = 240) -> DataFrame:
     between them and it starts within ``max_gap_minutes`` of that one's end.  Rows with a
     malformed address or a landing before take-off stay as they are.
     """
-    # All other columns follow the legs' order, so that distinct rows have one order.
-    rest = [c for c in df.columns if c not in ("icao24", *LEG_ORDER)]
-    order = [*LEG_ORDER, "stored", *rest]
     rows = df.distinct().withColumn("stored", F.col("icao24")).withColumn("icao24", ascii_lower(F.col("icao24")))
     sound = F.coalesce(full_match("icao24", ICAO24_LOWER) & (F.col("last_seen") >= F.col("first_seen")), F.lit(False))
     single = rows.where(~sound).select("icao24", *LEG_ORDER, F.lit(1).cast("long").alias("fragments"))
 
-    legs = with_neighbour(rows.where(sound), "icao24", order, ["last_seen", "ades_p"], "prev")
-    pause = minutes_between(F.col("prev.last_seen"), F.col("first_seen"))
-    continues = F.col("prev").isNotNull() & ~is_known("prev.ades_p") & ~is_known("adep_p") & pause.between(0, max_gap_minutes)
-    legs = legs.withColumn("starts", F.when(continues, 0).otherwise(1)).drop("prev")
-    numbered = running_counts(legs, "icao24", "first_seen", order, ["starts"])
-    # At equal times the piece that starts the flight comes first.
-    place = F.struct("first_seen", "last_seen", (1 - F.col("starts")).alias("later"), "adep_p", "ades_p")
-    joined = numbered.groupBy("icao24", "run_starts").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("fragments"))
-    joined = joined.select("icao24", "first.first_seen", "last.last_seen", "first.adep_p", "last.ades_p", "fragments")
-    return joined.unionByName(single)
+    def marked(legs: DataFrame) -> DataFrame:
+        """With `starts`: 0 for a leg that continues the one before it, else 1."""
+        pause = minutes_between(F.col("prev.last_seen"), F.col("first_seen"))
+        continues = F.col("prev").isNotNull() & ~is_known("prev.ades_p") & ~is_known("adep_p") & pause.between(0, max_gap_minutes)
+        return legs.withColumn("starts", F.when(continues, 0).otherwise(1)).drop("prev")
+
+    def joined(numbered: DataFrame) -> DataFrame:
+        # At equal times the piece that starts the flight comes first.
+        place = F.struct("first_seen", "last_seen", (1 - F.col("starts")).alias("later"), "adep_p", "ades_p")
+        flights = numbered.groupBy("icao24", "run_starts").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("fragments"))
+        return flights.select("icao24", "first.first_seen", "last.last_seen", "first.adep_p", "last.ades_p", "fragments")
+
+    # One aircraft's legs stay together from here on; legs that are equal in these columns are interchangeable.
+    own = rows.where(sound & one_aircraft("icao24")).select("icao24", *LEG_ORDER)
+    legs = Window.partitionBy("icao24").orderBy(*[F.col(c).asc_nulls_first() for c in LEG_ORDER])
+    own = marked(own.withColumn("prev", F.lag(F.struct("last_seen", "ades_p")).over(legs)))
+    own = own.withColumn("run_starts", F.sum("starts").over(legs.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    # In shared addresses all other columns follow the legs' order, so that distinct rows have one order.
+    order = [*LEG_ORDER, "stored", *[c for c in df.columns if c not in ("icao24", *LEG_ORDER)]]
+    shared = marked(with_neighbour(rows.where(sound & ~one_aircraft("icao24")), "icao24", order, ["last_seen", "ades_p"], "prev"))
+    shared = running_counts(shared, "icao24", "first_seen", order, ["starts"])
+    return joined(own).unionByName(joined(shared)).unionByName(single)
 
 
 def hub_connections(df: DataFrame, hub: str = "EDDF", min_layover: int = 45, max_layover: int = 240) -> DataFrame:

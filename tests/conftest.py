@@ -66,3 +66,19 @@ def assert_same(df, con, sql: str) -> None:
     expected = rows_of(result.fetchall())
     assert df.columns == names
     assert rows_of(df.collect()) == expected
+
+
+def rows_counted(df, node_name: str, metric: str) -> int:
+    """Run `df` and sum a metric over its plan's nodes whose name contains `node_name`."""
+    df.collect()
+
+    def total(node) -> int:
+        name = node.nodeName()
+        if name.startswith("AdaptiveSparkPlan"):
+            return total(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node_name in name and node.metrics().contains(metric) else 0
+        return own + sum(total(node.children().apply(i)) for i in range(node.children().size()))
+
+    return total(df._jdf.queryExecution().executedPlan())

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from skyframe.operators import flight_times, sequences
+from tests.conftest import rows_counted
 
 AIRPORTS = ["EDDF", "EGLL", "LFPG", None]
 
@@ -76,3 +77,10 @@ def test_exact_median_even_odd_and_hot_group(spark):
     assert got["hot"] == hot[1000]
     assert got["even"] == 2.5
     assert got["one"] == 4.5
+
+
+def test_legs_of_one_aircraft_are_moved_once(spark):
+    legs = [(f"abc{a:03}", datetime(2024, 7, d), f"P{d}") for a in range(50) for d in (1, 2, 9)]
+    found = sequences.with_neighbour(spark.createDataFrame(legs, "icao24 string, first_seen timestamp_ntz, ades_p string"), "icao24", ["first_seen"], ["ades_p"])
+    assert {(r["ades_p"], r["prev"] and r["prev"]["ades_p"]) for r in found.collect()} == {("P1", None), ("P2", "P1"), ("P9", "P2")}
+    assert rows_counted(found, "Exchange", "shuffleRecordsWritten") <= len(legs)

@@ -11,7 +11,7 @@ import pytest
 from skyframe.operators import flight_times, repairs, traffic
 from skyframe.sources.tables import read_folder, read_nanosecond_flights, write_table
 from skyframe.streaming import feed
-from tests.conftest import rows_of
+from tests.conftest import rows_counted, rows_of
 
 LEG = "icao24 string, first_seen timestamp_ntz, last_seen timestamp_ntz, adep_p string, ades_p string"
 
@@ -51,6 +51,13 @@ def test_fragments_join_only_without_known_airports_and_in_time(spark):
     assert got == rows_of([("abc123", at(1), at(9), "A", "B", 3), ("abc123", at(14), at(15), None, "C", 1), ("zz", at(1), at(2), None, None, 1)])
 
 
+def test_legs_of_one_aircraft_are_moved_once_after_repeats_are_removed(spark):
+    legs = [(f"abc{a:03}", at(h), at(h, 30), None, None) for a in range(100) for h in (1, 4, 12)]
+    joined = traffic.join_fragments(spark.createDataFrame(legs, LEG))
+    assert sorted(r["fragments"] for r in joined.collect()) == [1] * 100 + [2] * 100
+    assert rows_counted(joined, "Exchange", "shuffleRecordsWritten") <= 2 * len(legs)
+
+
 def test_connections_and_earliest_arrivals(spark):
     legs = [
         ("a", at(8), at(9), "A", "EDDF"),
