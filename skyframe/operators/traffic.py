@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +14,14 @@ from skyframe.functions.cleaning import is_known
 from skyframe.functions.codes import ICAO24_LOWER, full_match
 from skyframe.functions.durations import minutes_between
 from skyframe.operators.repairs import ascii_lower
-from skyframe.operators.sequences import LEG_ORDER, one_aircraft, running_counts, time_bucket, with_neighbour
+from skyframe.operators.sequences import LEG_ORDER, one_aircraft, running_counts, with_neighbour
 from skyframe.session import shared_root
 
+#: Later than any time in microseconds.
+NEVER = 1 << 62
+#: Routes whose trips a task adds up before it passes them on.
+ROUTES = 1 << 22
+
 
 def airborne_peaks(df: DataFrame) -> DataFrame:
     """flight_date, peak, peak_at: the most flights in the air at once on each date with a take-off.
@@ -105,32 +113,82 @@ def join_fragments(df: DataFrame, max_gap_minutes: float = 240) -> DataFrame:
     return joined(own).unionByName(joined(shared)).unionByName(single)
 
 
+def _trips_by_route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Trips and the shortest one per route, from rows by stretch and place: an arrival connects to all departures before it in its stretch.
+
+    Departures are kept as one number and one earliest end per destination, so an arrival
+    costs the same however many there are.
+    """
+    destinations: dict[str, int] = {}
+    departures, ends = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    found: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
+    def totals() -> pa.RecordBatch:
+        trips, fastest = (np.stack([pair[k] for pair in found.values()]) for k in range(2))
+        start, end = np.nonzero(trips)
+        names = [pa.array(list(found)).take(pa.array(start)), pa.array(list(destinations)).take(pa.array(end))]
+        return pa.RecordBatch.from_arrays([*names, pa.array(trips[start, end]), pa.array(fastest[start, end])], ["origin", "destination", "trips", "fastest"])
+
+    stretch = None
+    for batch in batches:
+        columns = (batch.column(c).to_numpy(zero_copy_only=False).tolist() for c in ("stretch", "arrives", "airport", "time"))
+        for now, arrives, airport, time in zip(*columns, strict=True):
+            if now != stretch:
+                stretch = now
+                departures[:], ends[:] = 0, NEVER
+            if arrives:
+                if airport not in found:
+                    if len(found) * len(ends) >= ROUTES:
+                        yield totals()
+                        found.clear()
+                    found[airport] = np.zeros(len(ends), np.int64), np.full(len(ends), NEVER)
+                trips, fastest = found[airport]
+                trips += departures
+                np.minimum(fastest, ends - time, out=fastest)
+                continue
+            place = destinations.setdefault(airport, len(destinations))
+            if place == len(ends):
+                if found:
+                    yield totals()
+                    found.clear()
+                more = max(len(ends), 64)
+                departures, ends = np.pad(departures, (0, more)), np.pad(ends, (0, more), constant_values=NEVER)
+            departures[place] += 1
+            ends[place] = min(ends[place], time)
+    if found:
+        yield totals()
+
+
 def hub_connections(df: DataFrame, hub: str = "EDDF", min_layover: int = 45, max_layover: int = 240) -> DataFrame:
     """origin, destination, connections, fastest_min: trips with one change of flight at ``hub``.
 
-    Arrivals meet departures by time slot of one longest layover, so each arrival is
-    compared only with what leaves the hub in the two slots it can reach; pairs are
-    counted where they are found and never shuffled.
+    Time is cut into stretches as long as the span of departures that an arrival can
+    reach.  That span is then the end of one stretch and the start of the next, so running
+    totals per destination, taken backwards and forwards through each stretch, count the
+    connections without pairing flights.
     """
-    flights = df.distinct().where(
+    flights = df.where(
         is_known("adep_p") & is_known("ades_p") & (F.col("adep_p") != F.col("ades_p")) & (F.col("last_seen") >= F.col("first_seen"))
     )
-    seconds = max(max_layover, 1) * 60
-    slot = time_bucket("last_seen", seconds)
-    arrivals = flights.where(F.col("ades_p") == hub).select(
-        F.col("adep_p").alias("origin"), F.col("first_seen").alias("start"), F.col("last_seen").alias("landed"),
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
-    )
-    departures = flights.where(F.col("adep_p") == hub).select(
-        F.col("ades_p").alias("destination"), F.col("first_seen").alias("left"), F.col("last_seen").alias("end"),
-        time_bucket("first_seen", seconds).alias("slot"),
-    )
-    layover = F.timestamp_diff("MICROSECOND", F.col("landed"), F.col("left"))
-    pairs = arrivals.join(departures, "slot").where(
-        layover.between(min_layover * 60_000_000, max_layover * 60_000_000) & (F.col("origin") != F.col("destination"))
+    flights = flights.where(((F.col("adep_p") == hub) | (F.col("ades_p") == hub)) & F.lit(min_layover <= max_layover)).distinct()
+    span = max(max_layover - min_layover, 0) * 60_000_000 + 1
+    arrives = F.col("ades_p") == hub
+    start, end = (F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(c).cast("timestamp_ntz")) for c in ("first_seen", "last_seen"))
+    moments = flights.select(
+        arrives.alias("arrives"),
+        F.when(arrives, F.col("adep_p")).otherwise(F.col("ades_p")).alias("airport"),
+        F.when(arrives, start).otherwise(end).alias("time"),
+        F.when(arrives, end + min_layover * 60_000_000).otherwise(start).alias("at"),
     )
-    return pairs.groupBy("origin", "destination").agg(
-        F.count(F.lit(1)).alias("connections"), F.min(minutes_between("start", "end")).alias("fastest_min")
+    # An arrival reaches from its place to the end of that stretch, and on into the next one.
+    opens, later = F.col("at") - F.pmod("at", F.lit(span)), F.when(F.col("arrives"), span).otherwise(0)
+    backwards = F.struct((opens * 2).alias("stretch"), (-F.col("at")).alias("place"))
+    forwards = F.struct(((opens + later) * 2 + 1).alias("stretch"), (F.col("at") + F.greatest(later - 1, F.lit(0))).alias("place"))
+    rows = moments.select("arrives", "airport", "time", F.inline(F.array(backwards, forwards)))
+    rows = rows.repartition("stretch").sortWithinPartitions("stretch", "place", "arrives")
+    found = rows.mapInArrow(_trips_by_route, "origin string, destination string, trips long, fastest long")
+    return found.where(F.col("origin") != F.col("destination")).groupBy("origin", "destination").agg(
+        F.sum("trips").alias("connections"), (F.min("fastest") / F.lit(60_000_000.0)).alias("fastest_min")
     )
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -73,6 +75,27 @@ def test_connections_and_earliest_arrivals(spark):
     assert reached == {"EDDF": at(0), "B": at(11), "C": at(12)}
 
 
+def test_connections_are_counted_without_pairing_flights(spark):
+    """A crowded hub, with layovers at both limits and a microsecond beyond them, and trips back to where they began."""
+    pick, second = random.Random(5), dt.timedelta(seconds=1)
+    legs = []
+    for i in range(1500):
+        landed, left = (at(6) + pick.choice([0, 1800, 2700, 5400]) * second + dt.timedelta(microseconds=pick.randint(-1, 1)) for _ in range(2))
+        legs.append((f"a{i}", landed - pick.randint(1, 90) * 60 * second, landed, f"A{i % 7}", "EDDF"))
+        legs.append((f"d{i}", left, left + pick.randint(1, 90) * 60 * second, "EDDF", f"A{i % 5}"))
+    for shortest, longest in ((0, 30), (30, 45), (45, 45), (45, 30)):
+        expected: dict = {}
+        for (_, start, landed, origin, _), (_, left, end, _, destination) in itertools.product(legs[::2], legs[1::2]):
+            if origin != destination and shortest * 60 * second <= left - landed <= longest * 60 * second:
+                n, fastest = expected.get((origin, destination), (0, dt.timedelta.max))
+                expected[origin, destination] = n + 1, min(fastest, end - start)
+        trips = traffic.hub_connections(spark.createDataFrame(legs, LEG), min_layover=shortest, max_layover=longest)
+        found = {(r["origin"], r["destination"]): (r["connections"], r["fastest_min"]) for r in trips.collect()}
+        assert found == {k: (n, t // dt.timedelta(microseconds=1) / 60_000_000) for k, (n, t) in expected.items()}
+        assert bool(found) == (shortest <= longest)
+        assert rows_counted(trips, "Join", "numOutputRows") <= 2 * len(legs)
+
+
 def test_details_come_from_the_last_flight_that_has_them(spark):
     rows = [("abcdef", 1, None), ("ABCDEF", 2, "R2"), ("abcdef", 3, "UNKNOWN"), ("abcdef", 4, "R4"), ("abcdef", 4, "R3"), ("abcdef", 5, ""), ("zz", 1, "R"), ("zz", 2, None)]
     flights = spark.createDataFrame([(a, at(1, day=d), r) for a, d, r in rows], "icao24 string, first_seen timestamp_ntz, registration string")
