join_flight_fragments: read the flights twice instead of seven times

Symptom: putting recorded pieces of flights together scanned the whole flight table seven times.
Evidence: over 2,411,989 flights 16,883,923 rows were read. Five of the seven scans looked for addresses shared by many aircraft, once for each step that links their days.
Fix: with_neighbour links days by a second window instead of a join with a summary, so all steps for shared addresses use one scan. Rows that join nothing go along with the single aircraft's legs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 765 -> 728 s, shuffle 2.86 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 1.17 GB, longest task 16 -> 32 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3365 -> 2801 s, shuffle 17.20 -> 17.28 GB, spill 0.00 -> 0.00 GB, read 24.58 -> 7.02 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 726 -> 583 s, shuffle 2.84 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 1.16 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -86,7 +86,6 @@ def join_fragments(df: DataFrame, max_gap_minutes: float = 240) -> DataFrame:
     """
     rows = df.distinct().withColumn("stored", F.col("icao24")).withColumn("icao24", ascii_lower(F.col("icao24")))
     sound = F.coalesce(full_match("icao24", ICAO24_LOWER) & (F.col("last_seen") >= F.col("first_seen")), F.lit(False))
-    single = rows.where(~sound).select("icao24", *LEG_ORDER, F.lit(1).cast("long").alias("fragments"))
 
     def marked(legs: DataFrame) -> DataFrame:
         """With `starts`: 0 for a leg that continues the one before it, else 1."""
@@ -94,23 +93,27 @@ def join_fragments(df: DataFrame, max_gap_minutes: float = 240) -> DataFrame:
         continues = F.col("prev").isNotNull() & ~is_known("prev.ades_p") & ~is_known("adep_p") & pause.between(0, max_gap_minutes)
         return legs.withColumn("starts", F.when(continues, 0).otherwise(1)).drop("prev")
 
-    def joined(numbered: DataFrame) -> DataFrame:
+    def joined(numbered: DataFrame, *keys: str) -> DataFrame:
         # At equal times the piece that starts the flight comes first.
         place = F.struct("first_seen", "last_seen", (1 - F.col("starts")).alias("later"), "adep_p", "ades_p")
-        flights = numbered.groupBy("icao24", "run_starts").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("fragments"))
+        flights = numbered.groupBy(*keys, "run_starts").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("fragments"))
         return flights.select("icao24", "first.first_seen", "last.last_seen", "first.adep_p", "last.ades_p", "fragments")
 
     # One aircraft's legs stay together from here on; legs that are equal in these columns are interchangeable.
-    own = rows.where(sound & one_aircraft("icao24")).select("icao24", *LEG_ORDER)
-    legs = Window.partitionBy("icao24").orderBy(*[F.col(c).asc_nulls_first() for c in LEG_ORDER])
-    own = marked(own.withColumn("prev", F.lag(F.struct("last_seen", "ades_p")).over(legs)))
+    # Rows that join nothing go along, apart from the legs and spread by time, as a malformed address may have many.
+    own = rows.where(~sound | one_aircraft("icao24")).select("icao24", *LEG_ORDER, F.when(~sound, F.struct("first_seen")).alias("single"))
+    legs = Window.partitionBy("icao24", "single").orderBy(*[F.col(c).asc_nulls_first() for c in LEG_ORDER])
+    before = F.when(F.col("single").isNull(), F.lag(F.struct("last_seen", "ades_p")).over(legs))
+    own = marked(own.withColumn("prev", before))
     own = own.withColumn("run_starts", F.sum("starts").over(legs.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
     # In shared addresses all other columns follow the legs' order, so that distinct rows have one order.
+    # Their address is never NULL; saying so gives all steps below the same filter, hence one common scan.
     order = [*LEG_ORDER, "stored", *[c for c in df.columns if c not in ("icao24", *LEG_ORDER)]]
-    shared = marked(with_neighbour(rows.where(sound & ~one_aircraft("icao24")), "icao24", order, ["last_seen", "ades_p"], "prev"))
+    shared = rows.where(sound & ~one_aircraft("icao24") & F.col("icao24").isNotNull())
+    shared = marked(with_neighbour(shared, "icao24", order, ["last_seen", "ades_p"], "prev", whole=False))
     shared = running_counts(shared, "icao24", "first_seen", order, ["starts"])
-    return joined(own).unionByName(joined(shared)).unionByName(single)
+    return joined(own, "icao24", "single").unionByName(joined(shared, "icao24"))
 
 
 def _trips_by_route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

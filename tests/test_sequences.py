@@ -79,6 +79,17 @@ def test_exact_median_even_odd_and_hot_group(spark):
     assert got["one"] == 4.5
 
 
+def test_neighbours_of_rows_without_key_or_time(spark):
+    """Keys that many aircraft may share: rows without a time come first and have no later neighbour outside their own bucket."""
+    day = [None, datetime(2024, 7, 1), datetime(2024, 7, 1, 5), datetime(2024, 7, 1, 9), datetime(2024, 7, 3)]
+    rows = [(key, day[i], f"{i}") for key in (None, "zz") for i in range(5)]
+    df = spark.createDataFrame(rows, "icao24 string, first_seen timestamp_ntz, ades_p string")
+    for direction, expected in (("prev", [None, "0", "1", "2", "3"]), ("next", [None, "2", "3", "4", None])):
+        found = sequences.with_neighbour(df, "icao24", ["first_seen"], ["ades_p"], direction).collect()
+        got = {(r["icao24"], r["ades_p"]): r[direction] and r[direction]["ades_p"] for r in found}
+        assert got == {(key, f"{i}"): expected[i] for key in (None, "zz") for i in range(5)}
+
+
 def test_legs_of_one_aircraft_are_moved_once(spark):
     legs = [(f"abc{a:03}", datetime(2024, 7, d), f"P{d}") for a in range(50) for d in (1, 2, 9)]
     found = sequences.with_neighbour(spark.createDataFrame(legs, "icao24 string, first_seen timestamp_ntz, ades_p string"), "icao24", ["first_seen"], ["ades_p"])

@@ -60,6 +60,18 @@ def test_legs_of_one_aircraft_are_moved_once_after_repeats_are_removed(spark):
     assert rows_counted(joined, "Exchange", "shuffleRecordsWritten") <= 2 * len(legs)
 
 
+def test_fragments_take_two_scans_with_shared_addresses_too(spark, tmp_path):
+    legs = [(a, at(h, day=d), at(h, 30, day=d), None, None) for a in ("abc123", "000000", "zz") for d in (1, 2, 4) for h in (0, 3, 23)]
+    spark.createDataFrame([*legs, *legs, (None, at(1), at(2), None, None), ("abc123", at(9), at(8), None, None)], LEG).write.parquet(f"{tmp_path}/legs")
+    stored = spark.read.parquet(f"{tmp_path}/legs")
+    joined = traffic.join_fragments(stored)
+    flights = [(at(0), at(3, 30), 2), (at(23), at(3, 30, day=2), 3), (at(23, day=2), at(23, 30, day=2), 1), (at(0, day=4), at(3, 30, day=4), 2), (at(23, day=4), at(23, 30, day=4), 1)]
+    expected = [(a, start, end, None, None, n) for a in ("abc123", "000000") for start, end, n in flights]
+    expected += [(*leg, 1) for leg in legs if leg[0] == "zz"] + [(None, at(1), at(2), None, None, 1), ("abc123", at(9), at(8), None, None, 1)]
+    assert rows_of(joined.collect()) == rows_of(expected)
+    assert rows_counted(joined, "Scan", "numOutputRows") <= 2 * stored.count()
+
+
 def test_connections_and_earliest_arrivals(spark):
     legs = [
         ("a", at(8), at(9), "A", "EDDF"),
