recover_aircraft_details: move the flights without extra copies of their values

Symptom: filling missing aircraft details shuffled 617 MB for 0.06 GB of flights.
Evidence: the values that the window compares were worked out before the shuffle and travelled with each flight; summaries of all days carried times that no later step needs, and all were joined back.
Fix: move the flights before these values are worked out, keep only the values in the day summaries, and join back only days on which a detail is missing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 903 -> 902 s, shuffle 6.78 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 4023 -> 3684 s, shuffle 41.79 -> 26.60 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 959 -> 893 s, shuffle 6.85 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -70,16 +70,24 @@ def recover_aircraft_details(df: DataFrame, details: Sequence[str] = AIRCRAFT_DE
     # The least (-time, value) is the latest time's smallest value; the least (time, value) the first time's.
     latest = {d: F.when(valid & is_known(d), F.struct((-at).alias("t"), F.col(d).alias("v"))) for d in details}
     first = {d: F.when(valid & is_known(d), F.struct(at.alias("t"), F.col(d).alias("v"))) for d in details}
+    complete = F.forall(F.array(*details), lambda value: is_known(value))
     days = rows.groupBy("__key", "__day").agg(
-        *[F.min(latest[d]).alias(f"__latest_{d}") for d in details], *[F.min(first[d]).alias(f"__first_{d}") for d in details]
+        F.bool_and(complete).alias("__complete"),
+        *[F.min(latest[d])["v"].alias(f"__latest_{d}") for d in details],
+        *[F.min(first[d])["v"].alias(f"__first_{d}") for d in details],
     )
-    aircraft = Window.partitionBy("__key")
-    earlier = aircraft.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("__key").orderBy("__day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    ever = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = days.select(
-        "__key", "__day",
-        *[F.last(f"__latest_{d}", ignorenulls=True).over(earlier)["v"].alias(f"__before_{d}") for d in details],
-        *[F.min(f"__first_{d}").over(aircraft)["v"].alias(f"__any_{d}") for d in details],
+        "__key", "__day", "__complete",
+        *[F.last(f"__latest_{d}", ignorenulls=True).over(earlier).alias(f"__before_{d}") for d in details],
+        *[F.first(f"__first_{d}", ignorenulls=True).over(ever).alias(f"__any_{d}") for d in details],
     )
+    # Days on which nothing is missing need no values from other days.
+    days = days.where(~F.col("__complete")).drop("__complete")
+    # Moved before the window's values are worked out, which would double the rows' size on the way.
+    rows = rows.repartition("__key", "__day")
     # A range frame takes in all flights of the current instant.
     today = Window.partitionBy("__key", "__day").orderBy("first_seen").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns({f"__today_{d}": F.min(latest[d]).over(today)["v"] for d in details})

@@ -116,6 +116,25 @@ def test_details_come_from_the_last_flight_that_has_them(spark):
     assert rows_of(filled.collect()) == rows_of([(a, at(1, day=d), r) for a, d, r in expected])
 
 
+def test_only_days_with_missing_details_look_at_other_days(spark):
+    known = [(f"abc{a:03}", at(1, day=d), f"R{a}") for a in range(100) for d in (1, 2, 3)]
+    missing = [("abc001", at(2, day=9), None), ("abc002", at(0), ""), (None, at(1), "R"), (None, at(2), None)]
+    flights = spark.createDataFrame([*known, *known[:3], *missing, missing[0]], "icao24 string, first_seen timestamp_ntz, registration string")
+    # As for a large table, whose days are too many to send to all tasks.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        filled = repairs.recover_aircraft_details(flights, ["registration"])
+        moved = rows_counted(filled, "Exchange", "shuffleRecordsWritten")
+    finally:
+        spark.conf.set(threshold, before)
+    expected = [*known, *known[:3], *[("abc001", at(2, day=9), "R1")] * 2, ("abc002", at(0), "R2"), *missing[2:]]
+    assert rows_of(filled.collect()) == rows_of(expected)
+    # The flights once, and a summary of each day twice.
+    assert moved <= 3 * len(expected) + 10
+
+
 def test_dates_from_named_formats_only(spark):
     texts = ["2024-02-29T10:00", " 31/12/2023 ", "31/02/2023", "12.31.2023", None, "1/2/2023"]
     extract = spark.createDataFrame([(t,) for t in texts], "dof string")
