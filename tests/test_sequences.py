@@ -67,6 +67,24 @@ def test_overlap_counts_match_all_pairs(spark):
     assert got == expected
 
 
+def test_overlaps_move_two_events_per_flight(spark):
+    """Flights one after another, then one in the air for days over two others, one of them without length, and rows without a key."""
+    first, hour = datetime(2024, 7, 1, 0, 0, 0, 1), timedelta(hours=1)
+    rows = [(f"a{a}", first + h * hour, first + (h + 1) * hour, "A", "B") for a in range(50) for h in range(20)]
+    rows += [("a1", first + 30 * hour, first + 99 * hour, "A", "B"), ("a1", first + 60 * hour, first + 61 * hour, "A", "B")]
+    rows += [("a1", first + 90 * hour, first + 90 * hour, "A", None), (None, first, first + hour, "A", "B"), (None, first, first + hour, "A", None)]
+    found = sequences.overlapping_flights(spark.createDataFrame(rows, SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [("a1", 2, first + 30 * hour)]
+    assert rows_counted(found, "Exchange", "shuffleRecordsWritten") <= 4 * len(rows)
+
+
+def test_running_counts_carry_over_days_and_skip_rows_without_key_or_time(spark):
+    day = [datetime(2024, 7, d) for d in (1, 2, 5)]
+    rows = [("a", day[0], 1), ("a", day[1], -1), ("a", day[2], 3), (None, day[0], 1), ("b", None, 1)]
+    found = sequences.running_counts(spark.createDataFrame(rows, "k string, t timestamp_ntz, n long"), "k", "t", ["t"], ["n"])
+    assert {(r["k"], r["t"], r["run_n"]) for r in found.collect()} == {("a", day[0], 1), ("a", day[1], 0), ("a", day[2], 3), (None, day[0], None), ("b", None, None)}
+
+
 def test_exact_median_even_odd_and_hot_group(spark):
     rnd = random.Random(5)
     values = [("hot", float(rnd.randrange(10_000)) / 7) for _ in range(2001)]
